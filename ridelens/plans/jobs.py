@@ -20,6 +20,7 @@ from ridelens.operators import (
     referral_screen,
     referrals,
     relational,
+    reports,
     rides,
     satisfaction,
 )
@@ -211,3 +212,78 @@ def restrict_to_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     members = t.cohort_members.where(F.col("cohort_id") == "winback_q3")
     return relational.unique_bookings(relational.restrict_to_cohort(t.bookings, members))
+
+
+# ---- reports ------------------------------------------------------------
+
+def monthly_active_riders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_active_riders(Tables(spark, data_dir).bookings)
+
+
+def rider_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rider_retention(Tables(spark, data_dir).bookings)
+
+
+def coupon_family_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.coupon_family_usage(Tables(spark, data_dir).bookings)
+
+
+def fare_by_route_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.fare_by_route_month(Tables(spark, data_dir).bookings)
+
+
+def booking_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.booking_status_daily(Tables(spark, data_dir).bookings)
+
+
+def route_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.route_hourly_load(Tables(spark, data_dir).bookings)
+
+
+def route_preference_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.route_preference_share(Tables(spark, data_dir).bookings)
+
+
+def commute_route_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.commute_route_pairs(Tables(spark, data_dir).bookings)
+
+
+def signups_by_channel_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.signups_by_channel_month(t.user_accounts, t.bookings)
+
+
+def signup_to_first_ride(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.signup_to_first_ride(t.user_accounts, t.bookings)
+
+
+def milestone_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.milestone_funnel(t.user_accounts, t.bookings)
+
+
+def btl_coupon_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.btl_coupon_attribution(t.user_accounts, t.bookings)
+
+
+def demographic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.demographic_mix(t.user_accounts, t.user_attributes, t.gender_data,
+                                   t.salary_archive, t.salary_current)
+
+
+def nps_by_acquisition_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.nps_by_acquisition_channel(t.nps_responses, t.user_accounts, t.bookings)
+
+
+def nps_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.nps_by_demographic(t.nps_responses, t.user_attributes, t.gender_data)
+
+
+def referral_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.referral_funnel(t.user_accounts, t.refer_tallies)

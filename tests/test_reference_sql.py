@@ -9,6 +9,7 @@ from ridelens.operators import (
     referral_screen,
     referrals,
     relational,
+    reports,
     rides,
     satisfaction,
 )
@@ -48,6 +49,19 @@ CASES = [
     (jobs.valid_rides, relational.VALID_RIDES_SQL),
     (jobs.bookings_in_window, relational.BOOKINGS_IN_WINDOW_SQL),
     (jobs.restrict_to_cohort, relational.RESTRICT_TO_COHORT_SQL),
+    (jobs.monthly_active_riders, reports.MONTHLY_ACTIVE_RIDERS_SQL),
+    (jobs.rider_retention, reports.RIDER_RETENTION_SQL),
+    (jobs.coupon_family_usage, reports.COUPON_FAMILY_USAGE_SQL),
+    (jobs.fare_by_route_month, reports.FARE_BY_ROUTE_MONTH_SQL),
+    (jobs.booking_status_daily, reports.BOOKING_STATUS_DAILY_SQL),
+    (jobs.route_hourly_load, reports.ROUTE_HOURLY_LOAD_SQL),
+    (jobs.route_preference_share, reports.ROUTE_PREFERENCE_SHARE_SQL),
+    (jobs.commute_route_pairs, reports.COMMUTE_ROUTE_PAIRS_SQL),
+    (jobs.signups_by_channel_month, reports.SIGNUPS_BY_CHANNEL_MONTH_SQL),
+    (jobs.signup_to_first_ride, reports.SIGNUP_TO_FIRST_RIDE_SQL),
+    (jobs.milestone_funnel, reports.MILESTONE_FUNNEL_SQL),
+    (jobs.btl_coupon_attribution, reports.BTL_COUPON_ATTRIBUTION_SQL),
+    (jobs.nps_by_acquisition_channel, reports.NPS_BY_ACQUISITION_CHANNEL_SQL),
 ]
 
 ORDERED = [(jobs.referral_leaderboard, referrals.REFERRAL_LEADERBOARD_SQL)]
