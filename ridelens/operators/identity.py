@@ -108,3 +108,55 @@ SHARED_DEVICES_SQL = """
 SELECT device_id, count(DISTINCT user_id) AS users, min(created_time) AS first_seen FROM user_devices
 WHERE is_delete = false AND device_id IS NOT NULL GROUP BY device_id HAVING count(DISTINCT user_id) >= 2
 """
+
+
+def identity_links(user_accounts: DataFrame, user_devices: DataFrame) -> DataFrame:
+    """(user_id, link) pairs: an account's phone number and its live devices.
+
+    Deleted accounts keep their phone; registrations of unknown accounts are
+    ignored. Phones and devices live in separate namespaces of ``link``.
+    """
+    accounts = unique_accounts(user_accounts).select("user_id", "phone_number")
+    phones = accounts.where(F.col("phone_number").isNotNull()).select(
+        "user_id", F.concat(F.lit("p:"), F.col("phone_number").cast("string")).alias("link"))
+    devices = (user_devices.where(rules.live_filter() & F.col("device_id").isNotNull())
+               .select("user_id", F.concat(F.lit("d:"), F.col("device_id")).alias("link"))
+               .join(accounts.select("user_id"), "user_id", "left_semi"))
+    return phones.unionByName(devices).distinct()
+
+
+def identity_clusters(user_accounts: DataFrame, user_devices: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Connected groups of accounts sharing a phone number or a live device.
+
+    Minimum-label propagation over the account-to-link bipartite graph: each
+    round every link takes the smallest label of its accounts and every
+    account the smallest label of its links, then jumps to its label's label.
+    Both steps are hash aggregates with map-side combining, so a phone shared
+    by a million accounts is one partial row per task. Rounds are
+    checkpointed; the loop stops when no label changes. Returns (user_id,
+    cluster_id, cluster_size), cluster_id being the smallest id in the group.
+    """
+    from ridelens.checkpoints import cut_lineage
+
+    nodes = unique_accounts(user_accounts).select("user_id")
+    links = cut_lineage(identity_links(user_accounts, user_devices))
+    labels = cut_lineage(nodes.select("user_id", F.col("user_id").alias("label")))
+    for _ in range(max_rounds):
+        per_link = links.join(labels, "user_id").groupBy("link").agg(F.min("label").alias("ll"))
+        via_links = links.join(per_link, "link").groupBy("user_id").agg(F.min("ll").alias("ll"))
+        step = labels.join(via_links, "user_id", "left").select(
+            "user_id", F.least("label", F.coalesce("ll", "label")).alias("label"))
+        hop = step.select(F.col("user_id").alias("l_id"), F.col("label").alias("l_label"))
+        jumped = step.join(hop, step["label"] == hop["l_id"], "left").select(
+            "user_id", F.least("label", F.coalesce("l_label", "label")).alias("label"), step["label"].alias("old"))
+        new = cut_lineage(jumped.select("user_id", "label"))
+        changed = new.join(labels.withColumnRenamed("label", "prev"), "user_id").where(
+            F.col("label") != F.col("prev")).limit(1).count()
+        labels = new
+        if changed == 0:
+            break
+    else:
+        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "label").select(
+        "user_id", F.col("label").alias("cluster_id"), "cluster_size")

@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from ridelens.operators import (
     accounts,
+    approx,
     demographics,
     identity,
+    referral_graph,
     referral_screen,
     referrals,
     relational,
     reports,
     rides,
+    sampling,
     satisfaction,
 )
 from ridelens.operators.demographics import DEFAULT_AS_OF_YEAR
@@ -287,3 +290,40 @@ def nps_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
 def referral_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return reports.referral_funnel(t.user_accounts, t.refer_tallies)
+
+
+# ---- sketches, samples and graphs ---------------------------------------
+
+def approx_distinct_riders_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_riders_by_route(Tables(spark, data_dir).bookings)
+
+
+def approx_fare_quantiles_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_fare_quantiles_by_route(Tables(spark, data_dir).bookings)
+
+
+def approx_top_coupons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_coupons(Tables(spark, data_dir).bookings)
+
+
+def approx_boarding_lead_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_boarding_lead_median(Tables(spark, data_dir).bookings)
+
+
+def survey_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One percent of live users per acquisition channel (seed 7)."""
+    t = Tables(spark, data_dir)
+    return sampling.survey_sample(t.user_accounts, t.bookings)
+
+
+def referral_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return referral_graph.referral_tree(Tables(spark, data_dir).user_accounts)
+
+
+def referral_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return referral_graph.referral_descendants(Tables(spark, data_dir).user_accounts)
+
+
+def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return identity.identity_clusters(t.user_accounts, t.user_devices)
