@@ -28,7 +28,9 @@ from ridelens.operators import (
     satisfaction,
 )
 from ridelens.operators.demographics import DEFAULT_AS_OF_YEAR
-from ridelens.sources.tables import Tables
+from ridelens.checkpoints import scratch_path
+from ridelens.plans import ingest, profile
+from ridelens.sources.tables import Tables, read_table
 
 
 def preferred_route_morning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,3 +329,40 @@ def referral_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return identity.identity_clusters(t.user_accounts, t.user_devices)
+
+
+# ---- whole profiles and ingestion ---------------------------------------
+
+def cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature for every campaign cohort row, written as a table."""
+    t = Tables(spark, data_dir)
+    return profile.write_table(profile.cohort_profile(t, t.cohort_members),
+                               scratch_path(spark, "cohort_profile"))
+
+
+def user_base_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature for every account, written as a table."""
+    t = Tables(spark, data_dir)
+    return profile.write_table(profile.user_base_profile(t), scratch_path(spark, "user_base_profile"))
+
+
+def profile_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the profile from bookings before 2024-07-01 (local), then merge the rest in."""
+    t = Tables(spark, data_dir)
+    before, after = profile.split_bookings_at(t.bookings, "2024-07-01")
+    base = scratch_path(spark, "user_profile")
+    profile.write_table(profile.user_base_profile(t, before), f"{base}/version=0")
+    merged = profile.refresh_profile(t, f"{base}/version=0", f"{base}/version=1", t.bookings, after)
+    return merged.select("user_id", *profile.BOOKING_COLUMNS)
+
+
+def load_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = scratch_path(spark, "bookings_table")
+    table = ingest.load_bookings(read_table(spark, data_dir, "bookings"), f"{base}/bookings",
+                                 f"{base}/quarantine")
+    return table
+
+
+def load_user_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.load_user_accounts(read_table(spark, data_dir, "user_accounts"),
+                                     scratch_path(spark, "accounts_table"))
