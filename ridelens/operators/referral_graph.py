@@ -122,32 +122,37 @@ _CYCLE_OUT = StructType([
 ])
 
 
-def _finish_cycle(rows: pd.DataFrame) -> pd.DataFrame:
-    """Downline of the accounts on one referral cycle.
-
-    ``rows`` are the cycle's accounts with their parent on the cycle and the
-    statistics of the trees hanging off them. Going down from an account
-    passes every other account on the cycle, so its downline is the whole
-    component; its longest path goes some steps round the cycle, then down
-    the highest hanging tree.
-    """
-    parent = dict(zip(rows.user_id, rows.parent_id))
-    child = {p: c for c, p in parent.items()}
-    hang_direct = dict(zip(rows.user_id, rows.h_direct))
-    hang_size = dict(zip(rows.user_id, rows.h_desc))
-    hang_height = dict(zip(rows.user_id, rows.h_gen))
-    component = sum(1 + int(hang_size[u]) for u in parent)
-    out = []
-    for u in parent:
-        best, step, v = int(hang_height[u]), 0, u
-        while True:
-            v = child[v]
-            step += 1
-            if v == u:
-                break
-            best = max(best, step + int(hang_height[v]))
-        out.append((u, int(hang_direct[u]) + 1, component - 1, best))
-    return pd.DataFrame(out, columns=["user_id", "direct", "descendants", "generations"])
+def _cycle_finisher():
+    """Build the per-cycle function (a closure, so it ships to Python workers by value)."""
+
+    def _finish_cycle(rows: pd.DataFrame) -> pd.DataFrame:
+        """Downline of the accounts on one referral cycle.
+
+        ``rows`` are the cycle's accounts with their parent on the cycle and the
+        statistics of the trees hanging off them. Going down from an account
+        passes every other account on the cycle, so its downline is the whole
+        component; its longest path goes some steps round the cycle, then down
+        the highest hanging tree.
+        """
+        parent = dict(zip(rows.user_id, rows.parent_id))
+        child = {p: c for c, p in parent.items()}
+        hang_direct = dict(zip(rows.user_id, rows.h_direct))
+        hang_size = dict(zip(rows.user_id, rows.h_desc))
+        hang_height = dict(zip(rows.user_id, rows.h_gen))
+        component = sum(1 + int(hang_size[u]) for u in parent)
+        out = []
+        for u in parent:
+            best, step, v = int(hang_height[u]), 0, u
+            while True:
+                v = child[v]
+                step += 1
+                if v == u:
+                    break
+                best = max(best, step + int(hang_height[v]))
+            out.append((u, int(hang_direct[u]) + 1, component - 1, best))
+        return pd.DataFrame(out, columns=["user_id", "direct", "descendants", "generations"])
+
+    return _finish_cycle
 
 
 def referral_descendants(user_accounts: DataFrame) -> DataFrame:
@@ -193,6 +198,6 @@ def referral_descendants(user_accounts: DataFrame) -> DataFrame:
         reach *= 2
     cycles = cycle_rows.join(label.select("user_id", F.col("mn").alias("cycle_id")), "user_id")
     finished = cycles.groupBy("cycle_id").applyInPandas(
-        lambda pdf: _finish_cycle(pdf), _CYCLE_OUT)
+        _cycle_finisher(), _CYCLE_OUT)
     return stats.unionByName(finished.select(
         "user_id", "direct", "descendants", F.col("generations").cast("int").alias("generations")))

@@ -31,6 +31,7 @@ from ridelens.operators.demographics import DEFAULT_AS_OF_YEAR
 from ridelens.checkpoints import scratch_path
 from ridelens.plans import ingest, profile
 from ridelens.sources.tables import Tables, read_table
+from ridelens.streaming import jobs as streams
 
 
 def preferred_route_morning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,3 +367,36 @@ def load_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_user_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_user_accounts(read_table(spark, data_dir, "user_accounts"),
                                      scratch_path(spark, "accounts_table"))
+
+
+# ---- streams ------------------------------------------------------------
+
+def dedupe_bookings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the bookings extract into a table holding each booking once."""
+    return streams.dedupe_bookings_stream(spark, data_dir, scratch_path(spark, "bookings_stream"),
+                                          file_glob="bookings.parquet")
+
+
+def route_daily_rides_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.route_daily_rides_stream(spark, data_dir, scratch_path(spark, "route_daily_rides"),
+                                            file_glob="bookings.parquet")
+
+
+def user_ride_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.user_ride_totals_stream(spark, data_dir, scratch_path(spark, "user_ride_totals"),
+                                           file_glob="bookings.parquet")
+
+
+def csat_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.csat_stream(spark, data_dir, scratch_path(spark, "csat"),
+                               file_glob="trip_ratings.parquet")
+
+
+def device_list_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.device_list_stream(spark, data_dir, scratch_path(spark, "device_lists"),
+                                      file_glob="user_devices.parquet")
+
+
+def signups_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.signups_daily_stream(spark, data_dir, scratch_path(spark, "signups_daily"),
+                                        file_glob="user_accounts.parquet")
