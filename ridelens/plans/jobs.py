@@ -18,6 +18,7 @@ from ridelens.operators import (
     approx,
     demographics,
     identity,
+    propensity,
     referral_graph,
     referral_screen,
     referrals,
@@ -29,6 +30,7 @@ from ridelens.operators import (
 )
 from ridelens.operators.demographics import DEFAULT_AS_OF_YEAR
 from ridelens.checkpoints import scratch_path
+from ridelens.functions.times import local_midnight_ms
 from ridelens.plans import ingest, profile
 from ridelens.sources.tables import Tables, read_table
 from ridelens.streaming import jobs as streams
@@ -400,3 +402,11 @@ def device_list_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def signups_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.signups_daily_stream(spark, data_dir, scratch_path(spark, "signups_daily"),
                                         file_glob="user_accounts.parquet")
+
+
+def promoter_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promoter likelihood of every live user, trained on survey answers (as of 2025-01-01)."""
+    t = Tables(spark, data_dir)
+    base = profile.user_base_profile(t)
+    as_of = local_midnight_ms("2025-01-01")
+    return propensity.promoter_propensity(base, t.bookings, t.user_accounts, t.nps_responses, as_of)
