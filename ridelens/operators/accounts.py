@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions import rules
 from ridelens.functions.times import DEFAULT_TZ, local_date
-from ridelens.operators.relational import cohort_keys, enrich, restrict_to_cohort
+from ridelens.operators.relational import feature_scope, enrich, restrict_to_cohort
 
 
 def signup_date_per_user(user_accounts: DataFrame, tz: str = DEFAULT_TZ,
@@ -21,9 +21,10 @@ def signup_date_per_user(user_accounts: DataFrame, tz: str = DEFAULT_TZ,
 
 
 def signup_date(cohort: DataFrame, user_accounts: DataFrame, tz: str = DEFAULT_TZ,
-                key: str = "user_id") -> DataFrame:
+                key: str = "user_id",
+        within: DataFrame | None = None) -> DataFrame:
     """Attach ``signup_date``; null for deleted or unknown accounts."""
-    return enrich(cohort, signup_date_per_user(user_accounts, tz, cohort_keys(cohort, key)), key)
+    return enrich(cohort, signup_date_per_user(user_accounts, tz, feature_scope(cohort, key, within)), key)
 
 
 # Reference SQL (DuckDB): local signup date of live accounts.

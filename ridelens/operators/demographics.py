@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.bands import age_band, salary_band
 from ridelens.functions.rules import clean_double
 from ridelens.functions.times import utc_year
-from ridelens.operators.relational import cohort_keys, enrich, restrict_to_cohort
+from ridelens.operators.relational import feature_scope, enrich, restrict_to_cohort
 
 # Year ages are computed against; the job defaults pin it so results are reproducible.
 DEFAULT_AS_OF_YEAR = 2024
@@ -34,16 +34,18 @@ def age_per_user(user_attributes: DataFrame, as_of_year: int | None = None,
 
 
 def age(cohort: DataFrame, user_attributes: DataFrame, as_of_year: int | None = DEFAULT_AS_OF_YEAR,
-        key: str = "user_id") -> DataFrame:
+        key: str = "user_id",
+        within: DataFrame | None = None) -> DataFrame:
     """Attach ``age`` (INT); 0 when the birth date is unknown."""
-    feats = age_per_user(user_attributes, as_of_year, cohort_keys(cohort, key))
+    feats = age_per_user(user_attributes, as_of_year, feature_scope(cohort, key, within))
     return enrich(cohort, feats, key, defaults={"age": 0})
 
 
 def age_bucket(cohort: DataFrame, user_attributes: DataFrame,
-               as_of_year: int | None = DEFAULT_AS_OF_YEAR, key: str = "user_id") -> DataFrame:
+               as_of_year: int | None = DEFAULT_AS_OF_YEAR, key: str = "user_id",
+               within: DataFrame | None = None) -> DataFrame:
     """Attach ``age`` and its five-year ``age_bucket``."""
-    return add_age_bucket(age(cohort, user_attributes, as_of_year, key))
+    return add_age_bucket(age(cohort, user_attributes, as_of_year, key, within))
 
 
 def add_age_bucket(df: DataFrame, age_col: str = "age") -> DataFrame:
@@ -64,9 +66,10 @@ def gender_per_user(gender_data: DataFrame, users: DataFrame | None = None) -> D
     return latest.select("user_id", F.coalesce("gender", F.lit("na")).alias("gender"))
 
 
-def gender(cohort: DataFrame, gender_data: DataFrame, key: str = "user_id") -> DataFrame:
+def gender(cohort: DataFrame, gender_data: DataFrame, key: str = "user_id",
+        within: DataFrame | None = None) -> DataFrame:
     """Attach ``gender``: lower-cased latest declaration, or 'na'."""
-    feats = gender_per_user(gender_data, cohort_keys(cohort, key))
+    feats = gender_per_user(gender_data, feature_scope(cohort, key, within))
     return enrich(cohort, feats, key, defaults={"gender": "na"})
 
 
@@ -96,9 +99,10 @@ def salary_per_user(salary_archive: DataFrame, salary_current: DataFrame,
 
 
 def salary(cohort: DataFrame, salary_archive: DataFrame, salary_current: DataFrame,
-           key: str = "user_id") -> DataFrame:
+           key: str = "user_id",
+        within: DataFrame | None = None) -> DataFrame:
     """Attach ``salary`` (DOUBLE); 0 without an archived record."""
-    feats = salary_per_user(salary_archive, salary_current, cohort_keys(cohort, key))
+    feats = salary_per_user(salary_archive, salary_current, feature_scope(cohort, key, within))
     return enrich(cohort, feats, key, defaults={"salary": 0.0})
 
 
@@ -108,9 +112,9 @@ def add_salary_bucket(df: DataFrame, salary_col: str = "salary") -> DataFrame:
 
 
 def salary_bucket(cohort: DataFrame, salary_archive: DataFrame, salary_current: DataFrame,
-                  key: str = "user_id") -> DataFrame:
+                  key: str = "user_id", within: DataFrame | None = None) -> DataFrame:
     """Attach ``salary`` and its five-lakh ``salary_bucket``."""
-    return add_salary_bucket(salary(cohort, salary_archive, salary_current, key))
+    return add_salary_bucket(salary(cohort, salary_archive, salary_current, key, within))
 
 
 # Reference SQL (DuckDB): age from the UTC birth year of the highest dob, 0 when unknown.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelens.functions import rules
 from ridelens.functions.phones import whole_number
 from ridelens.operators.referrals import unique_accounts
-from ridelens.operators.relational import cohort_keys, enrich, restrict_to_cohort
+from ridelens.operators.relational import feature_scope, enrich, restrict_to_cohort
 
 
 def device_list_per_user(user_devices: DataFrame, users: DataFrame | None = None,
@@ -27,9 +27,10 @@ def device_list_per_user(user_devices: DataFrame, users: DataFrame | None = None
     return ordered.select("user_id", F.array_join(F.col("d.device_id"), ",").alias(column))
 
 
-def device_list(cohort: DataFrame, user_devices: DataFrame, key: str = "user_id") -> DataFrame:
+def device_list(cohort: DataFrame, user_devices: DataFrame, key: str = "user_id",
+        within: DataFrame | None = None) -> DataFrame:
     """Attach ``user_devices_<key>``: the user's live devices, comma-joined."""
-    feats = device_list_per_user(user_devices, cohort_keys(cohort, key), f"user_devices_{key}")
+    feats = device_list_per_user(user_devices, feature_scope(cohort, key, within), f"user_devices_{key}")
     return enrich(cohort, feats, key)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions import rules
 from ridelens.functions.times import DEFAULT_TZ, in_date_window, local_date
-from ridelens.operators.relational import cohort_keys, enrich, restrict_to_cohort, unique_rows
+from ridelens.operators.relational import feature_scope, enrich, restrict_to_cohort, unique_rows
 from ridelens.operators.rides import first_booking_btl
 
 # Default window for counting signups a referrer generated: calendar 2024.
@@ -93,9 +93,10 @@ def signups_generated_per_user(user_accounts: DataFrame, from_date=SIGNUP_WINDOW
 
 
 def signups_generated(cohort: DataFrame, user_accounts: DataFrame, from_date=SIGNUP_WINDOW[0],
-                      to_date=SIGNUP_WINDOW[1], tz: str = DEFAULT_TZ, key: str = "user_id") -> DataFrame:
+                      to_date=SIGNUP_WINDOW[1], tz: str = DEFAULT_TZ, key: str = "user_id",
+        within: DataFrame | None = None) -> DataFrame:
     """Attach ``signups_generated``: accounts that signed up in the window with one of the user's codes."""
-    feats = signups_generated_per_user(user_accounts, from_date, to_date, tz, cohort_keys(cohort, key))
+    feats = signups_generated_per_user(user_accounts, from_date, to_date, tz, feature_scope(cohort, key, within))
     return enrich(cohort, feats, key, defaults={"signups_generated": 0})
 
 
@@ -109,9 +110,10 @@ def first_signup_gen_per_user(user_accounts: DataFrame, tz: str = DEFAULT_TZ,
 
 
 def first_signup_gen_date(cohort: DataFrame, user_accounts: DataFrame, tz: str = DEFAULT_TZ,
-                          key: str = "user_id") -> DataFrame:
+                          key: str = "user_id",
+        within: DataFrame | None = None) -> DataFrame:
     """Attach ``first_signup_gen_date``; deleted referees count."""
-    feats = first_signup_gen_per_user(user_accounts, tz, cohort_keys(cohort, key))
+    feats = first_signup_gen_per_user(user_accounts, tz, feature_scope(cohort, key, within))
     return enrich(cohort, feats, key)
 
 
@@ -138,9 +140,10 @@ def acquisition_channel_per_user(user_accounts: DataFrame, bookings: DataFrame,
 
 
 def acquisition_channel(cohort: DataFrame, user_accounts: DataFrame, bookings: DataFrame,
-                        key: str = "user_id") -> DataFrame:
+                        key: str = "user_id",
+        within: DataFrame | None = None) -> DataFrame:
     """Attach ``aqu_channel`` ('btl', 'ref' or 'org'); null for deleted or unknown users."""
-    feats = acquisition_channel_per_user(user_accounts, bookings, cohort_keys(cohort, key))
+    feats = acquisition_channel_per_user(user_accounts, bookings, feature_scope(cohort, key, within))
     return enrich(cohort, feats, key)
 
 

@@ -47,6 +47,18 @@ def cohort_keys(cohort: DataFrame, key: str = "user_id") -> DataFrame:
     return cohort.select(F.col(key).alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
 
 
+def feature_scope(cohort: DataFrame, key: str = "user_id", within: DataFrame | None = None) -> DataFrame:
+    """Users an enricher computes features for: ``within``'s ``user_id`` values when
+    given, else the cohort's own keys.
+
+    Restricting the sources to these keys first means a small cohort never
+    shuffles the whole of a large table. When chaining enrichers, pass the
+    original cohort (or its keys) as ``within``: each step then plans its
+    features once, instead of re-planning every previous step for its keys.
+    """
+    return cohort_keys(cohort, key) if within is None else cohort_keys(within, "user_id")
+
+
 def restrict_to_cohort(table: DataFrame, cohort: DataFrame, key: str = "user_id",
                        table_key: str = "user_id") -> DataFrame:
     """Rows of ``table`` whose key appears in ``cohort`` (a left semi join).

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ridelens.functions import rules
 from ridelens.functions.times import DEFAULT_TZ, in_date_window, local_date, local_hour
 from ridelens.operators.relational import (
-    cohort_keys,
+    feature_scope,
     enrich,
     restrict_to_cohort,
     top_value_struct,
@@ -71,18 +71,20 @@ def preferred_routes(bookings: DataFrame, from_date=RIDE_WINDOW[0], to_date=RIDE
 
 def preferred_route_morning(cohort: DataFrame, bookings: DataFrame, from_date=RIDE_WINDOW[0],
                             to_date=RIDE_WINDOW[1], tz: str = DEFAULT_TZ, key: str = "user_id",
-                            assume_unique: bool = False) -> DataFrame:
+                            assume_unique: bool = False,
+        within: DataFrame | None = None) -> DataFrame:
     """Attach ``route_id_morn`` and ``rides_morn``; both null without a morning ride."""
-    users = cohort_keys(cohort, key)
+    users = feature_scope(cohort, key, within)
     feats = preferred_routes(bookings, from_date, to_date, tz, ("morn",), users, assume_unique)
     return enrich(cohort, feats, key)
 
 
 def preferred_route_evening(cohort: DataFrame, bookings: DataFrame, from_date=RIDE_WINDOW[0],
                             to_date=RIDE_WINDOW[1], tz: str = DEFAULT_TZ, key: str = "user_id",
-                            assume_unique: bool = False) -> DataFrame:
+                            assume_unique: bool = False,
+        within: DataFrame | None = None) -> DataFrame:
     """Attach ``route_id_eve`` and ``rides_eve``; both null without an evening ride."""
-    users = cohort_keys(cohort, key)
+    users = feature_scope(cohort, key, within)
     feats = preferred_routes(bookings, from_date, to_date, tz, ("eve",), users, assume_unique)
     return enrich(cohort, feats, key)
 
@@ -102,12 +104,13 @@ def total_rides_per_user(bookings: DataFrame, from_date=RIDE_WINDOW[0], to_date=
 
 def total_rides(cohort: DataFrame, bookings: DataFrame, from_date=RIDE_WINDOW[0],
                 to_date=RIDE_WINDOW[1], tz: str = DEFAULT_TZ, key: str = "user_id",
-                assume_unique: bool = False) -> DataFrame:
+                assume_unique: bool = False,
+        within: DataFrame | None = None) -> DataFrame:
     """Attach ``total_rides``: counted bookings of any type created in the window.
 
     Null, not 0, when the user has none.
     """
-    feats = total_rides_per_user(bookings, from_date, to_date, tz, cohort_keys(cohort, key), assume_unique)
+    feats = total_rides_per_user(bookings, from_date, to_date, tz, feature_scope(cohort, key, within), assume_unique)
     return enrich(cohort, feats, key)
 
 
@@ -135,24 +138,27 @@ def milestone_dates(bookings: DataFrame, tz: str = DEFAULT_TZ, users: DataFrame
 
 
 def first_ride_date(cohort: DataFrame, bookings: DataFrame, tz: str = DEFAULT_TZ,
-                    key: str = "user_id") -> DataFrame:
+                    key: str = "user_id",
+        within: DataFrame | None = None) -> DataFrame:
     """Attach the local date of the user's first confirmed or rescheduled retail booking."""
-    feats = milestone_dates(bookings, tz, cohort_keys(cohort, key), ("first_ride_date",))
+    feats = milestone_dates(bookings, tz, feature_scope(cohort, key, within), ("first_ride_date",))
     return enrich(cohort, feats, key)
 
 
 def first_paid_date(cohort: DataFrame, bookings: DataFrame, tz: str = DEFAULT_TZ,
-                    key: str = "user_id") -> DataFrame:
+                    key: str = "user_id",
+        within: DataFrame | None = None) -> DataFrame:
     """Attach the local date of the first retail ride with a positive fare and a
     non-null coupon that is not a subscription code."""
-    feats = milestone_dates(bookings, tz, cohort_keys(cohort, key), ("first_paid_date",))
+    feats = milestone_dates(bookings, tz, feature_scope(cohort, key, within), ("first_paid_date",))
     return enrich(cohort, feats, key)
 
 
 def first_sub_date(cohort: DataFrame, bookings: DataFrame, tz: str = DEFAULT_TZ,
-                   key: str = "user_id") -> DataFrame:
+                   key: str = "user_id",
+        within: DataFrame | None = None) -> DataFrame:
     """Attach the local date of the first zero-fare retail ride with a SUBS coupon."""
-    feats = milestone_dates(bookings, tz, cohort_keys(cohort, key), ("first_sub_date",))
+    feats = milestone_dates(bookings, tz, feature_scope(cohort, key, within), ("first_sub_date",))
     return enrich(cohort, feats, key)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridelens.functions import rules
 from ridelens.functions.scores import nps_columns
 from ridelens.functions.times import DEFAULT_TZ, in_date_window, local_month
-from ridelens.operators.relational import cohort_keys, enrich, restrict_to_cohort
+from ridelens.operators.relational import feature_scope, enrich, restrict_to_cohort
 from ridelens.operators.rides import RIDE_WINDOW
 
 
@@ -31,10 +31,11 @@ def csat_per_user(trip_ratings: DataFrame, from_date=RIDE_WINDOW[0], to_date=RID
 
 
 def csat(cohort: DataFrame, trip_ratings: DataFrame, from_date=RIDE_WINDOW[0], to_date=RIDE_WINDOW[1],
-         tz: str = DEFAULT_TZ, key: str = "user_id") -> DataFrame:
+         tz: str = DEFAULT_TZ, key: str = "user_id",
+        within: DataFrame | None = None) -> DataFrame:
     """Attach ``csat`` and ``rated_rides``; both null without a rating row,
     (null, 0) when the user only left null ratings."""
-    return enrich(cohort, csat_per_user(trip_ratings, from_date, to_date, tz, cohort_keys(cohort, key)), key)
+    return enrich(cohort, csat_per_user(trip_ratings, from_date, to_date, tz, feature_scope(cohort, key, within)), key)
 
 
 def nps(responses: DataFrame, score: str = "score", by: Sequence[str] = ()) -> DataFrame:
