@@ -117,6 +117,21 @@ def first_signup_gen_date(cohort: DataFrame, user_accounts: DataFrame, tz: str =
     return enrich(cohort, feats, key)
 
 
+def referral_stats_per_user(user_accounts: DataFrame, from_date=SIGNUP_WINDOW[0], to_date=SIGNUP_WINDOW[1],
+                            tz: str = DEFAULT_TZ, users: DataFrame | None = None,
+                            assume_unique: bool = False) -> DataFrame:
+    """``signups_generated`` (in the window) and ``first_signup_gen_date`` (all time)
+    per referrer, from one per-code aggregate and one join."""
+    accounts = unique_accounts(user_accounts, assume_unique)
+    in_window = in_date_window("created_time", from_date, to_date, tz)
+    stats = _per_referrer(accounts, referee_codes(accounts), {
+        "signups_generated": (F.count_if(in_window), F.sum),
+        "first_ms": (F.min("created_time"), F.min),
+    }, users)
+    return stats.select("user_id", F.col("signups_generated").cast("bigint").alias("signups_generated"),
+                        local_date("first_ms", tz).alias("first_signup_gen_date"))
+
+
 def channel_of(first_btl, referred_by) -> F.Column:
     """'btl' for a below-the-line first booking, else 'ref' if referred, else 'org'."""
     return (F.when(F.coalesce(first_btl, F.lit(False)), F.lit("btl"))

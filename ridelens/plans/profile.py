@@ -30,8 +30,7 @@ from ridelens.operators.referral_screen import attempts_per_phone
 from ridelens.operators.referrals import (
     SIGNUP_WINDOW,
     channel_of,
-    first_signup_gen_per_user,
-    signups_generated_per_user,
+    referral_stats_per_user,
     unique_accounts,
 )
 from ridelens.operators.relational import cohort_keys, enrich, restrict_to_cohort
@@ -90,8 +89,7 @@ def user_features(t: Tables, users: DataFrame, bookings: DataFrame | None = None
         booking_columns(t, bookings, scope, tz, ride_window),
         csat_per_user(t.trip_ratings, ride_window[0], ride_window[1], tz, scope),
         signup_date_per_user(t.user_accounts, tz, scope),
-        signups_generated_per_user(t.user_accounts, signup_window[0], signup_window[1], tz, scope),
-        first_signup_gen_per_user(t.user_accounts, tz, scope),
+        referral_stats_per_user(t.user_accounts, signup_window[0], signup_window[1], tz, scope),
         device_list_per_user(t.user_devices, scope),
     ]
     out = users.select("user_id")
@@ -132,11 +130,15 @@ def cohort_profile(t: Tables, cohort: DataFrame, key: str = "user_id", phone: st
     return out.select(*cohort.columns, *FEATURE_COLUMNS, "refer_attempts")
 
 
-def user_base_profile(t: Tables, bookings: DataFrame | None = None, **params) -> DataFrame:
+def user_base_profile(t: Tables, bookings: DataFrame | None = None, users: DataFrame | None = None,
+                      **params) -> DataFrame:
     """One row per account (deleted included) with every feature; ``refer_attempts``
-    matches the account's own phone number."""
+    matches the account's own phone number. ``users`` limits the profile to
+    those accounts and restricts the sources to them first."""
     accounts = unique_accounts(t.user_accounts).select("user_id", "phone_number")
-    feats = user_features(t, accounts.select("user_id"), bookings, restrict=False, **params)
+    if users is not None:
+        accounts = restrict_to_cohort(accounts, users)
+    feats = user_features(t, accounts.select("user_id"), bookings, restrict=users is not None, **params)
     attempts = attempts_per_phone(t.refer_tallies)
     phones = accounts.join(attempts, "phone_number", "left").select(
         "user_id", F.coalesce("refer_attempts", F.lit(0)).cast("bigint").alias("refer_attempts"))
@@ -171,7 +173,7 @@ def refresh_profile(t: Tables, current_path: str, new_path: str, all_bookings: D
     fresh = booking_columns(t, all_bookings, known, tz, ride_window)
     kept = current.join(known, "user_id", "left_semi").drop(*BOOKING_COLUMNS)
     updated = kept.join(fresh, "user_id", "left").select(*current.columns)
-    inserted = user_base_profile(t, all_bookings, **params).join(inserted_ids, "user_id", "left_semi")
+    inserted = user_base_profile(t, all_bookings, users=inserted_ids, **params)
     untouched = current.join(changed, "user_id", "left_anti")
     merged = untouched.unionByName(updated).unionByName(inserted.select(*current.columns))
     return write_table(merged, new_path)

@@ -13,10 +13,8 @@ cluster so that state lives off-heap.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ridelens.functions import rules
@@ -99,45 +97,48 @@ def csat_stream(spark: SparkSession, source: str, work_dir: str, max_files: int
 
 
 _DEVICE_OUT = StructType([StructField("user_id", LongType()), StructField("user_devices_user_id", StringType())])
-_DEVICE_STATE = StructType([StructField("devices", StringType()), StructField("first_seen", StringType())])
-
-
-def _device_list_updater():
-    """Build the per-user state function (a closure, so it ships to Python workers by value)."""
-
-    def update(key, batches, state: GroupState):
-        """Merge a user's new registrations into its device map and emit the ordered list."""
-        if state.exists:
-            devices_text, seen_text = state.get
-            devices = dict(zip(devices_text.split("\n"), map(int, seen_text.split("\n"))))
-        else:
-            devices = {}
-        for pdf in batches:
-            for device, t in zip(pdf["device_id"], pdf["created_time"]):
-                if device not in devices or t < devices[device]:
-                    devices[device] = int(t)
-        if not devices:
-            return
-        ordered = sorted(devices.items(), key=lambda kv: (kv[1], kv[0].encode("utf-8")))
-        state.update(("\n".join(d for d, _ in ordered), "\n".join(str(t) for _, t in ordered)))
-        yield pd.DataFrame({"user_id": [key[0]], "user_devices_user_id": [",".join(d for d, _ in ordered)]})
 
-    return update
+
+class _DeviceListUpserter:
+    """``foreachBatch`` writer for the device-list stream.
+
+    The streaming aggregate keeps each (user, device) pair's earliest live
+    registration in the state store and emits the pairs a micro-batch
+    changed. This writer appends them to a pair changelog, then rebuilds the
+    lists of just the changed users from that changelog (all batches up to
+    this one, so a replayed batch rebuilds the same rows) and appends those
+    user rows to the result changelog.
+    """
+
+    def __init__(self, work_dir: str):
+        self.pairs = f"{work_dir}/pairs"
+        self.users = f"{work_dir}/table"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{self.pairs}/batch_id={batch_id}")
+        changed = batch.select("user_id").distinct()
+        pairs = (spark.read.parquet(self.pairs).where(F.col("batch_id") <= batch_id)
+                 .join(changed, "user_id", "left_semi")
+                 .groupBy("user_id", "device_id").agg(F.min("first_seen").alias("t")))
+        lists = pairs.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("t", "device_id"))).alias("d"))
+        lists.select("user_id", F.array_join(F.col("d.device_id"), ",").alias("user_devices_user_id")) \
+            .write.mode("overwrite").parquet(f"{self.users}/batch_id={batch_id}")
 
 
 def device_list_stream(spark: SparkSession, source: str, work_dir: str,
                        max_files: int | None = None, file_glob: str | None = None) -> DataFrame:
     """Per user: live device ids ordered by first registration, upserted as registrations arrive.
 
-    The per-user state holds each device's earliest registration, so a late
+    The state keeps each device's earliest registration per user, so a late
     registration with an earlier time moves its device forward.
     """
     regs = (_read(spark, source, USER_DEVICES, max_files, file_glob)
-            .where(rules.live_filter() & F.col("device_id").isNotNull())
-            .select("user_id", "device_id", "created_time"))
-    lists = regs.groupBy("user_id").applyInPandasWithState(
-        _device_list_updater(), _DEVICE_OUT, _DEVICE_STATE, "update", GroupStateTimeout.NoTimeout)
-    writer = lists.writeStream.outputMode("update").foreachBatch(ChangelogSink(f"{work_dir}/table"))
+            .where(rules.live_filter() & F.col("device_id").isNotNull()))
+    first_seen = regs.groupBy("user_id", "device_id").agg(F.min("created_time").alias("first_seen"))
+    writer = first_seen.writeStream.outputMode("update").foreachBatch(_DeviceListUpserter(work_dir))
     run_to_end(writer, f"{work_dir}/checkpoint")
     return read_latest(spark, f"{work_dir}/table", ["user_id"], _DEVICE_OUT)
 
