@@ -201,3 +201,37 @@ def referral_descendants(user_accounts: DataFrame) -> DataFrame:
         _cycle_finisher(), _CYCLE_OUT)
     return stats.unionByName(finished.select(
         "user_id", "direct", "descendants", F.col("generations").cast("int").alias("generations")))
+
+
+_WALK = """
+WITH RECURSIVE acc AS (SELECT DISTINCT * FROM user_accounts),
+codes AS (
+  SELECT DISTINCT user_id AS referrer_id, upper(refer_id) AS code FROM acc WHERE refer_id IS NOT NULL AND refer_id <> ''
+  UNION
+  SELECT DISTINCT user_id, upper(old_refer_id) FROM acc WHERE old_refer_id IS NOT NULL AND old_refer_id <> ''
+),
+par AS (
+  SELECT r.user_id, min(c.referrer_id) AS parent_id FROM acc r JOIN codes c ON upper(r.referred_by) = c.code
+  WHERE c.referrer_id <> r.user_id GROUP BY r.user_id
+),
+nodes AS (SELECT DISTINCT user_id FROM acc),
+walk(user_id, cur, steps) AS (
+  SELECT user_id, user_id, 0 FROM nodes
+  UNION ALL
+  SELECT w.user_id, p.parent_id, w.steps + 1 FROM walk w JOIN par p ON p.user_id = w.cur
+  WHERE w.steps < (SELECT count(*) FROM nodes)
+)"""
+
+# Reference SQL (DuckDB): walk every chain upwards; the root is the first account without a parent.
+REFERRAL_TREE_SQL = _WALK + """
+SELECT n.user_id, r.cur AS root_id, CAST(r.steps AS INTEGER) AS depth
+FROM nodes n LEFT JOIN (SELECT * FROM walk WHERE cur NOT IN (SELECT user_id FROM par)) r ON r.user_id = n.user_id
+"""
+
+# Reference SQL (DuckDB): every (ancestor, descendant) pair from the walks, with its shortest distance.
+REFERRAL_DESCENDANTS_SQL = _WALK + """,
+pairs AS (SELECT cur AS anc, user_id AS d, min(steps) AS s FROM walk WHERE steps >= 1 AND cur <> user_id GROUP BY 1, 2),
+kids AS (SELECT parent_id AS anc, count(*) AS direct FROM par GROUP BY 1)
+SELECT k.anc AS user_id, k.direct, count(*) AS descendants, CAST(max(p.s) AS INTEGER) AS generations
+FROM kids k JOIN pairs p ON p.anc = k.anc GROUP BY k.anc, k.direct
+"""

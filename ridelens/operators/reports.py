@@ -396,3 +396,78 @@ SELECT CAST(date_trunc('month', signup_date) AS DATE) AS month, count(*) AS sign
        count(first_ride) AS with_ride, count(first_paid) AS with_paid, count(first_sub) AS with_sub
 FROM u GROUP BY 1
 """
+
+_PERSON = """
+attr AS (SELECT user_id, max(dob) AS dob FROM user_attributes WHERE dob IS NOT NULL GROUP BY user_id),
+age AS (SELECT user_id, 2024 - year(epoch_ms(dob)) AS age FROM attr),
+gl AS (SELECT user_id, max(created) AS created FROM gender_data WHERE created IS NOT NULL GROUP BY user_id),
+gen AS (SELECT l.user_id, min(lower(d.gender)) AS gender FROM gl l
+        JOIN gender_data d ON d.user_id = l.user_id AND d.created = l.created GROUP BY l.user_id)"""
+
+_AGE_BAND = """CASE WHEN coalesce(age.age, 0) >= 50 THEN '50+' WHEN age.age >= 45 THEN '45to50'
+  WHEN age.age >= 40 THEN '40to45' WHEN age.age >= 35 THEN '35to40' WHEN age.age >= 30 THEN '30to35'
+  WHEN age.age >= 25 THEN '25to30' WHEN age.age >= 20 THEN '20to25' ELSE 'Other' END"""
+
+# Reference SQL (DuckDB): live users by age band, gender and salary band.
+DEMOGRAPHIC_MIX_SQL = f"""
+WITH {_PERSON},
+sa AS (
+  SELECT user_id, CASE WHEN isnan(ctc) THEN NULL ELSE ctc END AS ctc,
+         row_number() OVER (PARTITION BY user_id ORDER BY last_modified_cv DESC NULLS LAST,
+                            CASE WHEN isnan(ctc) THEN NULL ELSE ctc END DESC NULLS LAST) AS rn
+  FROM salary_archive
+), sc AS (
+  SELECT user_id, CASE WHEN isnan(ctc) THEN NULL ELSE ctc END AS ctc,
+         row_number() OVER (PARTITION BY user_id ORDER BY last_modified_cv DESC NULLS LAST,
+                            CASE WHEN isnan(ctc) THEN NULL ELSE ctc END DESC NULLS LAST) AS rn
+  FROM salary_current
+), sal AS (
+  SELECT sa.user_id, CASE WHEN sc.ctc IS NOT NULL AND sc.ctc <> 0 THEN sc.ctc
+                          WHEN sa.ctc IS NOT NULL THEN sa.ctc ELSE 0 END AS salary
+  FROM sa LEFT JOIN sc ON sa.user_id = sc.user_id AND sc.rn = 1 WHERE sa.rn = 1
+), live AS (SELECT DISTINCT user_id FROM user_accounts WHERE is_delete = false)
+SELECT {_AGE_BAND} AS age_bucket, coalesce(gen.gender, 'na') AS gender,
+       CASE WHEN trunc(coalesce(sal.salary, 0)) <= 0 THEN 'Other'
+            WHEN trunc(sal.salary) <= 500000 THEN '0to5lac' WHEN trunc(sal.salary) <= 1000000 THEN '5to10lac'
+            WHEN trunc(sal.salary) <= 1500000 THEN '10to15lac' WHEN trunc(sal.salary) <= 2000000 THEN '15to20lac'
+            WHEN trunc(sal.salary) <= 2500000 THEN '20to25lac' ELSE '25lac+' END AS salary_bucket,
+       count(*) AS users
+FROM live LEFT JOIN age ON live.user_id = age.user_id LEFT JOIN gen ON live.user_id = gen.user_id
+LEFT JOIN sal ON live.user_id = sal.user_id
+GROUP BY 1, 2, 3
+"""
+
+# Reference SQL (DuckDB): NPS by responder age band and gender.
+NPS_BY_DEMOGRAPHIC_SQL = f"""
+WITH {_PERSON}
+SELECT {_AGE_BAND} AS age_bucket, coalesce(gen.gender, 'na') AS gender, count(*) AS responses,
+       CAST(100.0 * (count(*) FILTER (WHERE score >= 9 AND NOT isnan(score)) - count(*) FILTER (WHERE score <= 6))
+            AS DOUBLE) / count(*) AS nps
+FROM nps_responses r LEFT JOIN age ON r.user_id = age.user_id LEFT JOIN gen ON r.user_id = gen.user_id
+GROUP BY 1, 2
+"""
+
+# Reference SQL (DuckDB): referral-screen attempts next to signups generated in Nov-Dec 2024.
+REFERRAL_FUNNEL_SQL = """
+WITH acc AS (SELECT DISTINCT * FROM user_accounts),
+live AS (SELECT user_id, phone_number FROM acc WHERE is_delete = false),
+cells AS (SELECT kind, CAST(header AS BIGINT) AS phone_number, tally FROM refer_tallies
+          WHERE regexp_matches(header, '^[0-9]+$') AND tally > 0 AND NOT isnan(tally)),
+k AS (SELECT phone_number, kind, CAST(trunc(sum(tally)) AS BIGINT) AS n FROM cells GROUP BY 1, 2),
+att AS (SELECT phone_number, sum(n) AS n FROM k GROUP BY 1),
+codes AS (
+  SELECT DISTINCT user_id AS referrer_id, upper(refer_id) AS code FROM acc WHERE refer_id IS NOT NULL AND refer_id <> ''
+  UNION
+  SELECT DISTINCT user_id, upper(old_refer_id) FROM acc WHERE old_refer_id IS NOT NULL AND old_refer_id <> ''
+),
+sg AS (
+  SELECT c.referrer_id, count(DISTINCT r.user_id) AS n FROM acc r JOIN codes c ON upper(r.referred_by) = c.code
+  WHERE CAST(timezone('Asia/Kolkata', timezone('UTC', epoch_ms(r.created_time))) AS DATE)
+        BETWEEN DATE '2024-11-01' AND DATE '2024-12-31'
+  GROUP BY 1
+)
+SELECT live.user_id, CAST(coalesce(att.n, 0) AS BIGINT) AS refer_attempts,
+       CAST(coalesce(sg.n, 0) AS BIGINT) AS signups_generated
+FROM live LEFT JOIN att ON live.phone_number = att.phone_number LEFT JOIN sg ON live.user_id = sg.referrer_id
+WHERE coalesce(att.n, 0) > 0 OR coalesce(sg.n, 0) > 0
+"""

@@ -54,3 +54,11 @@ def load_user_accounts(raw: DataFrame, table_path: str, tz: str = DEFAULT_TZ) ->
     """Write the typed accounts table and return it as read back."""
     typed_accounts(raw, tz).write.mode("errorifexists").parquet(table_path)
     return raw.sparkSession.read.parquet(table_path)
+
+
+# Reference SQL (DuckDB): one typed row per account with its local signup date and referral key.
+LOAD_USER_ACCOUNTS_SQL = """
+SELECT DISTINCT *, CAST(timezone('Asia/Kolkata', timezone('UTC', epoch_ms(created_time))) AS DATE) AS signup_date,
+       upper(referred_by) AS referred_by_key
+FROM user_accounts
+"""

@@ -154,3 +154,44 @@ def signups_daily_stream(spark: SparkSession, source: str, work_dir: str, tz: st
     run_to_end(writer, f"{work_dir}/checkpoint")
     schema = StructType.fromDDL("day date, signups long, referred long")
     return read_latest(spark, f"{work_dir}/table", ["day"], schema)
+
+
+_LOCAL = "timezone('Asia/Kolkata', timezone('UTC', epoch_ms({c})))"
+
+# Reference SQL (DuckDB) for the final tables once the whole input has streamed in.
+DEDUPE_BOOKINGS_STREAM_SQL = "SELECT DISTINCT * FROM bookings"
+
+ROUTE_DAILY_RIDES_STREAM_SQL = f"""
+WITH b AS (
+  SELECT DISTINCT * FROM bookings
+  WHERE is_delete = false AND upper(status) IN ('CONFIRMED', 'RESCHEDULED') AND booking_type IS NOT NULL
+    AND upper(booking_type) NOT IN ('PRE_BOOK_ONLINE_BOOKING', 'PRE_BOOK_ONLINE_BOOKING_V2', 'B2B_JOB_BOOKING')
+    AND boarding_time IS NOT NULL
+)
+SELECT route_id, CAST({_LOCAL.format(c='boarding_time')} AS DATE) AS day, count(*) AS rides,
+       count(*) FILTER (WHERE hour({_LOCAL.format(c='boarding_time')}) < 13) AS morning_rides
+FROM b GROUP BY 1, 2
+"""
+
+USER_RIDE_TOTALS_STREAM_SQL = """
+WITH b AS (SELECT DISTINCT * FROM bookings WHERE is_delete = false AND upper(status) IN ('CONFIRMED', 'RESCHEDULED'))
+SELECT user_id, count(*) AS total_rides, max(created_time) AS last_booked_time FROM b GROUP BY 1
+"""
+
+CSAT_STREAM_SQL = """
+SELECT user_id, avg(rating) AS csat, count(rating) AS rated_rides FROM trip_ratings WHERE is_delete = false GROUP BY 1
+"""
+
+DEVICE_LIST_STREAM_SQL = """
+WITH d AS (
+  SELECT user_id, device_id, min(created_time) AS t FROM user_devices
+  WHERE is_delete = false AND device_id IS NOT NULL GROUP BY user_id, device_id
+)
+SELECT user_id, string_agg(device_id, ',' ORDER BY t, device_id) AS user_devices_user_id FROM d GROUP BY user_id
+"""
+
+SIGNUPS_DAILY_STREAM_SQL = f"""
+WITH a AS (SELECT DISTINCT * FROM user_accounts WHERE is_delete = false)
+SELECT CAST({_LOCAL.format(c='created_time')} AS DATE) AS day, count(*) AS signups, count(referred_by) AS referred
+FROM a GROUP BY 1
+"""

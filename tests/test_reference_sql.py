@@ -13,7 +13,9 @@ from ridelens.operators import (
     rides,
     satisfaction,
 )
-from ridelens.plans import jobs
+from ridelens.operators import referral_graph
+from ridelens.plans import ingest, jobs
+from ridelens.streaming import jobs as streams
 from tests.compare import assert_same
 
 CASES = [
@@ -62,6 +64,18 @@ CASES = [
     (jobs.milestone_funnel, reports.MILESTONE_FUNNEL_SQL),
     (jobs.btl_coupon_attribution, reports.BTL_COUPON_ATTRIBUTION_SQL),
     (jobs.nps_by_acquisition_channel, reports.NPS_BY_ACQUISITION_CHANNEL_SQL),
+    (jobs.referral_tree, referral_graph.REFERRAL_TREE_SQL),
+    (jobs.referral_descendants, referral_graph.REFERRAL_DESCENDANTS_SQL),
+    (jobs.demographic_mix, reports.DEMOGRAPHIC_MIX_SQL),
+    (jobs.nps_by_demographic, reports.NPS_BY_DEMOGRAPHIC_SQL),
+    (jobs.referral_funnel, reports.REFERRAL_FUNNEL_SQL),
+    (jobs.dedupe_bookings_stream, streams.DEDUPE_BOOKINGS_STREAM_SQL),
+    (jobs.route_daily_rides_stream, streams.ROUTE_DAILY_RIDES_STREAM_SQL),
+    (jobs.user_ride_totals_stream, streams.USER_RIDE_TOTALS_STREAM_SQL),
+    (jobs.csat_stream, streams.CSAT_STREAM_SQL),
+    (jobs.device_list_stream, streams.DEVICE_LIST_STREAM_SQL),
+    (jobs.signups_daily_stream, streams.SIGNUPS_DAILY_STREAM_SQL),
+    (jobs.load_user_accounts, ingest.LOAD_USER_ACCOUNTS_SQL),
 ]
 
 ORDERED = [(jobs.referral_leaderboard, referrals.REFERRAL_LEADERBOARD_SQL)]
