@@ -471,3 +471,51 @@ SELECT live.user_id, CAST(coalesce(att.n, 0) AS BIGINT) AS refer_attempts,
 FROM live LEFT JOIN att ON live.phone_number = att.phone_number LEFT JOIN sg ON live.user_id = sg.referrer_id
 WHERE coalesce(att.n, 0) > 0 OR coalesce(sg.n, 0) > 0
 """
+
+
+def lapsed_riders(bookings: DataFrame, as_of: str = "2025-01-01", min_rides: int = 3, lapse_days: int = 60,
+                  tz: str = DEFAULT_TZ) -> DataFrame:
+    """Regular riders who stopped: at least ``min_rides`` counted bookings over all
+    time, the latest more than ``lapse_days`` local days before ``as_of``.
+
+    A win-back campaign's target list: (user_id, lifetime_rides,
+    last_ride_date, days_since_last_ride).
+    """
+    rides = counted_bookings(bookings.select("booking_id", "user_id", "created_time", "status", "is_delete"))
+    per_user = rides.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("lifetime_rides"), F.max("created_time").alias("last_ms"))
+    last = local_date("last_ms", tz)
+    days = F.datediff(F.lit(as_of).cast("date"), last)
+    return per_user.where(F.col("lifetime_rides") >= min_rides).select(
+        "user_id", "lifetime_rides", last.alias("last_ride_date"), days.alias("days_since_last_ride"),
+    ).where(F.col("days_since_last_ride") > lapse_days)
+
+
+def route_cancellation_rate(bookings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per route and local month of booking: live bookings, how many were cancelled
+    or no-shows, and that share — an operations reliability signal."""
+    rows = unique_bookings(bookings.where(rules.live_filter()).select(
+        "booking_id", "route_id", "created_time", "status"))
+    lost = F.coalesce(F.upper("status").isin("CANCELLED", "NO_SHOW"), F.lit(False))
+    counts = rows.groupBy("route_id", local_month("created_time", tz).alias("month")).agg(
+        F.count(F.lit(1)).alias("bookings"), F.count_if(lost).alias("cancelled"))
+    return counts.withColumn("cancel_rate", F.col("cancelled") / F.col("bookings"))
+
+
+# Reference SQL (DuckDB): regular riders whose last counted booking is over 60 days before 2025-01-01.
+LAPSED_RIDERS_SQL = f"""
+WITH {_COUNTED},
+u AS (SELECT user_id, count(*) AS lifetime_rides, max(CAST({_LOCAL.format(c='created_time')} AS DATE)) AS last_ride_date
+      FROM counted GROUP BY 1)
+SELECT user_id, lifetime_rides, last_ride_date, CAST(DATE '2025-01-01' - last_ride_date AS INTEGER) AS days_since_last_ride
+FROM u WHERE lifetime_rides >= 3 AND DATE '2025-01-01' - last_ride_date > 60
+"""
+
+# Reference SQL (DuckDB): cancellations and no-shows per route and booking month.
+ROUTE_CANCELLATION_RATE_SQL = f"""
+WITH b AS (SELECT DISTINCT * FROM bookings WHERE is_delete = false)
+SELECT route_id, {_MONTH.format(c='created_time')} AS month, count(*) AS bookings,
+       count(*) FILTER (WHERE upper(status) IN ('CANCELLED', 'NO_SHOW')) AS cancelled,
+       CAST(count(*) FILTER (WHERE upper(status) IN ('CANCELLED', 'NO_SHOW')) AS DOUBLE) / count(*) AS cancel_rate
+FROM b GROUP BY 1, 2
+"""

@@ -410,3 +410,13 @@ def promoter_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     base = profile.user_base_profile(t)
     as_of = local_midnight_ms("2025-01-01")
     return propensity.promoter_propensity(base, t.bookings, t.user_accounts, t.nps_responses, as_of)
+
+
+def lapsed_riders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win-back list: riders with 3+ counted bookings, none in the 60 days before 2025-01-01."""
+    return reports.lapsed_riders(Tables(spark, data_dir).bookings)
+
+
+def route_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellations and no-shows per route and month."""
+    return reports.route_cancellation_rate(Tables(spark, data_dir).bookings)

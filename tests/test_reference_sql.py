@@ -76,6 +76,8 @@ CASES = [
     (jobs.device_list_stream, streams.DEVICE_LIST_STREAM_SQL),
     (jobs.signups_daily_stream, streams.SIGNUPS_DAILY_STREAM_SQL),
     (jobs.load_user_accounts, ingest.LOAD_USER_ACCOUNTS_SQL),
+    (jobs.lapsed_riders, reports.LAPSED_RIDERS_SQL),
+    (jobs.route_cancellation_rate, reports.ROUTE_CANCELLATION_RATE_SQL),
 ]
 
 ORDERED = [(jobs.referral_leaderboard, referrals.REFERRAL_LEADERBOARD_SQL)]
