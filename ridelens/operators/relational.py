@@ -72,12 +72,16 @@ def restrict_to_cohort(table: DataFrame, cohort: DataFrame, key: str = "user_id"
 
 
 def unique_rows(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key`` where rows equal in the key are copies.
-
-    The shuffle is keyed on a high-cardinality id, so a hot user or route does
-    not concentrate rows in one task.
+    """One row per ``key``, for tables whose rows equal in the key are whole copies.
+
+    Because copies are identical, a row-level ``distinct`` is the same as
+    keeping one row per key, and it plans a hash aggregate on the row with
+    map-side de-duplication; keeping "any" row per key would need a
+    sort-based aggregate as soon as a string column is carried along. The
+    shuffle hashes whole rows, so a hot user or route does not concentrate
+    rows in one task.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def unique_bookings(bookings: DataFrame, assume_unique: bool = False) -> DataFrame:
