@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ridelens.checkpoints import cut_lineage
-from ridelens.operators.referrals import referrer_codes, referee_codes, unique_accounts
+from ridelens.operators.referrals import referee_codes, referrer_codes, unique_accounts
+from ridelens.operators.relational import skew_safe_join
 
 
 def referral_parents(user_accounts: DataFrame, assume_unique: bool = False) -> DataFrame:
     """(user_id, parent_id): the lowest-id referrer of each referred account, self excluded."""
     accounts = unique_accounts(user_accounts, assume_unique)
-    edges = referee_codes(accounts).join(referrer_codes(accounts), "code")
+    edges = skew_safe_join(referee_codes(accounts), referrer_codes(accounts), "code")
     edges = edges.where(F.col("referrer_id") != F.col("referee_id"))
     return edges.groupBy(F.col("referee_id").alias("user_id")).agg(F.min("referrer_id").alias("parent_id"))
 

@@ -7,6 +7,7 @@ rewritten as an equi-join on an exploded list of each referrer's distinct
 codes, so Spark plans a hash join instead of a nested loop. Counts are
 aggregated per code *before* the join: one influencer's code is used by
 millions of referees, and pre-aggregation turns that hot key into one row.
+Where every pair is needed (the edge list), hot codes are salted instead.
 """
 
 from __future__ import annotations
@@ -16,7 +17,13 @@ from pyspark.sql import functions as F
 
 from ridelens.functions import rules
 from ridelens.functions.times import DEFAULT_TZ, in_date_window, local_date
-from ridelens.operators.relational import feature_scope, enrich, restrict_to_cohort, unique_rows
+from ridelens.operators.relational import (
+    enrich,
+    feature_scope,
+    restrict_to_cohort,
+    skew_safe_join,
+    unique_rows,
+)
 from ridelens.operators.rides import first_booking_btl
 
 # Default window for counting signups a referrer generated: calendar 2024.
@@ -56,13 +63,14 @@ def referral_edges(user_accounts: DataFrame, tz: str = DEFAULT_TZ, assume_unique
 
     ``matched_code`` is the referrer's upper-cased code that matched and
     ``referee_signup_date`` the referee's local signup date. Deleted accounts
-    are included on both sides and self-referrals are kept. Spark's adaptive
-    skew-join splits the hot code's partition across tasks.
+    are included on both sides and self-referrals are kept. Codes used by
+    more than 0.1% of referees are salted across tasks, so an influencer's
+    code does not land all its referees in one task.
     """
     accounts = unique_accounts(user_accounts, assume_unique)
     codes = referrer_codes(accounts)
     referees = referee_codes(accounts)
-    edges = referees.join(codes, "code")
+    edges = skew_safe_join(referees, codes, "code")
     return edges.select(
         "referrer_id", "referee_id", F.col("code").alias("matched_code"),
         local_date("created_time", tz).alias("referee_signup_date"),

@@ -107,6 +107,36 @@ def bookings_in_window(bookings: DataFrame, from_date, to_date, tz: str = DEFAUL
     return unique_bookings(rows, assume_unique).withColumn("local_date", local_date(column, tz))
 
 
+def hot_keys(df: DataFrame, key: str, share: float = 0.001) -> DataFrame:
+    """Keys holding more than ``share`` of the rows of ``df``.
+
+    At most ``1 / share`` keys can qualify, so the result has a proven size
+    bound and may be broadcast.
+    """
+    threshold = df.count() * share
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.where(F.col("__n") > F.lit(threshold)).select(key)
+
+
+def skew_safe_join(big: DataFrame, small: DataFrame, key: str, salts: int = 64,
+                   share: float = 0.001) -> DataFrame:
+    """Inner equi-join of ``big`` (many rows per key) and ``small`` (few rows per key)
+    that splits hot keys across ``salts`` tasks.
+
+    Rows of ``big`` with a hot key get a salt from a hash of the row; the
+    matching ``small`` rows are copied once per salt. Other keys join
+    unsalted, so only hot keys pay for the copies. The set of hot keys is
+    bounded (see :func:`hot_keys`) and broadcast.
+    """
+    hot = F.broadcast(hot_keys(big, key, share).withColumn("__hot", F.lit(True)))
+    b = big.join(hot, key, "left").withColumn(
+        "__salt", F.when(F.col("__hot"), F.pmod(F.xxhash64(*big.columns), F.lit(salts))).otherwise(F.lit(0)))
+    s_ = small.join(hot, key, "left").withColumn(
+        "__salt", F.explode(F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                            .otherwise(F.array(F.lit(0)))))
+    return b.drop("__hot").join(s_.drop("__hot"), [key, "__salt"]).drop("__salt")
+
+
 def top_value_struct(count: Column, value: Column) -> Column:
     """Sort key for "highest count, ties to the lowest value, null value last".
 
