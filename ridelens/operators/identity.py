@@ -133,18 +133,22 @@ def identity_clusters(user_accounts: DataFrame, user_devices: DataFrame, max_rou
     round every link takes the smallest label of its accounts and every
     account the smallest label of its links, then jumps to its label's label.
     Both steps are hash aggregates with map-side combining, so a phone shared
-    by a million accounts is one partial row per task. Rounds are
+    by a million accounts is one partial row per task, and the join handing a
+    link's label back to its accounts salts the hot links. Rounds are
     checkpointed; the loop stops when no label changes. Returns (user_id,
     cluster_id, cluster_size), cluster_id being the smallest id in the group.
     """
     from ridelens.checkpoints import cut_lineage
+    from ridelens.operators.relational import hot_keys, skew_safe_join
 
     nodes = unique_accounts(user_accounts).select("user_id")
     links = cut_lineage(identity_links(user_accounts, user_devices))
+    hot = cut_lineage(hot_keys(links, "link"))
     labels = cut_lineage(nodes.select("user_id", F.col("user_id").alias("label")))
     for _ in range(max_rounds):
         per_link = links.join(labels, "user_id").groupBy("link").agg(F.min("label").alias("ll"))
-        via_links = links.join(per_link, "link").groupBy("user_id").agg(F.min("ll").alias("ll"))
+        via_links = skew_safe_join(links, per_link, "link", hot=hot).groupBy("user_id").agg(
+            F.min("ll").alias("ll"))
         step = labels.join(via_links, "user_id", "left").select(
             "user_id", F.least("label", F.coalesce("ll", "label")).alias("label"))
         hop = step.select(F.col("user_id").alias("l_id"), F.col("label").alias("l_label"))

@@ -61,7 +61,8 @@ def resolve_roots(links: DataFrame) -> DataFrame:
             F.col("user_id").alias("p_id"), F.col("resolved").alias("p_res"),
             F.col("root_id").alias("p_root"), F.col("depth").alias("p_depth"),
             F.col("ptr").alias("p_ptr"), F.col("dist").alias("p_dist"))
-        stepped = pending.join(look, pending["ptr"] == look["p_id"]).select(
+        # Many accounts may point at one popular ancestor: salt those pointers.
+        stepped = skew_safe_join(pending.withColumnRenamed("ptr", "p_id"), look, "p_id").select(
             "user_id", "parent_id",
             F.col("p_res").alias("resolved"),
             F.when(F.col("p_res"), F.col("p_root")).alias("root_id"),

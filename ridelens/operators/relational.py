@@ -119,16 +119,18 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.001) -> DataFrame:
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, key: str, salts: int = 64,
-                   share: float = 0.001) -> DataFrame:
+                   share: float = 0.001, hot: DataFrame | None = None) -> DataFrame:
     """Inner equi-join of ``big`` (many rows per key) and ``small`` (few rows per key)
     that splits hot keys across ``salts`` tasks.
 
     Rows of ``big`` with a hot key get a salt from a hash of the row; the
     matching ``small`` rows are copied once per salt. Other keys join
     unsalted, so only hot keys pay for the copies. The set of hot keys is
-    bounded (see :func:`hot_keys`) and broadcast.
+    bounded (see :func:`hot_keys`) and broadcast; pass ``hot`` to reuse a set
+    computed once, for example across the rounds of an iterative job.
     """
-    hot = F.broadcast(hot_keys(big, key, share).withColumn("__hot", F.lit(True)))
+    hot = hot_keys(big, key, share) if hot is None else hot
+    hot = F.broadcast(hot.select(key).distinct().withColumn("__hot", F.lit(True)))
     b = big.join(hot, key, "left").withColumn(
         "__salt", F.when(F.col("__hot"), F.pmod(F.xxhash64(*big.columns), F.lit(salts))).otherwise(F.lit(0)))
     s_ = small.join(hot, key, "left").withColumn(
