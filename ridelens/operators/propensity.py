@@ -89,7 +89,7 @@ def propensity_pipeline(reg_param: float = 0.01) -> Pipeline:
     scaler = StandardScaler(inputCol="numeric", outputCol="numeric_scaled", withMean=True, withStd=True)
     features = VectorAssembler(inputCols=["numeric_scaled", *[f"{c}_vec" for c in CATEGORICAL_FEATURES]],
                                outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50)
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=25, tol=1e-5)
     return Pipeline(stages=[*indexers, encoder, assembler, scaler, features, model])
 
 

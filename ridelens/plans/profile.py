@@ -173,9 +173,11 @@ def refresh_profile(t: Tables, current_path: str, new_path: str, all_bookings: D
     fresh = booking_columns(t, all_bookings, known, tz, ride_window)
     kept = current.join(known, "user_id", "left_semi").drop(*BOOKING_COLUMNS)
     updated = kept.join(fresh, "user_id", "left").select(*current.columns)
-    inserted = user_base_profile(t, all_bookings, users=inserted_ids, **params)
     untouched = current.join(changed, "user_id", "left_anti")
-    merged = untouched.unionByName(updated).unionByName(inserted.select(*current.columns))
+    merged = untouched.unionByName(updated)
+    if not inserted_ids.isEmpty():
+        inserted = user_base_profile(t, all_bookings, users=inserted_ids, **params)
+        merged = merged.unionByName(inserted.select(*current.columns))
     return write_table(merged, new_path)
 
 
