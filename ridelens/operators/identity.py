@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.checkpoints import cut_lineage
 from ridelens.functions import rules
 from ridelens.functions.phones import whole_number
 from ridelens.operators.referrals import unique_accounts
-from ridelens.operators.relational import feature_scope, enrich, restrict_to_cohort
+from ridelens.operators.relational import (
+    enrich,
+    feature_scope,
+    hot_keys,
+    restrict_to_cohort,
+    skew_safe_join,
+)
 
 
 def device_list_per_user(user_devices: DataFrame, users: DataFrame | None = None,
@@ -138,9 +145,6 @@ def identity_clusters(user_accounts: DataFrame, user_devices: DataFrame, max_rou
     checkpointed; the loop stops when no label changes. Returns (user_id,
     cluster_id, cluster_size), cluster_id being the smallest id in the group.
     """
-    from ridelens.checkpoints import cut_lineage
-    from ridelens.operators.relational import hot_keys, skew_safe_join
-
     nodes = unique_accounts(user_accounts).select("user_id")
     links = cut_lineage(identity_links(user_accounts, user_devices))
     hot = cut_lineage(hot_keys(links, "link"))

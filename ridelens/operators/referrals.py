@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ridelens.functions import rules
 from ridelens.functions.times import DEFAULT_TZ, in_date_window, local_date
@@ -180,8 +181,7 @@ def referral_leaderboard(user_accounts: DataFrame, from_date=SIGNUP_WINDOW[0], t
     counts = signups_generated_per_user(user_accounts, from_date, to_date, tz)
     top = counts.where(F.col("signups_generated") > 0).orderBy(
         F.col("signups_generated").desc(), F.col("user_id").asc()).limit(k)
-    # The k rows are already in rank order; the window over them is bounded by k.
-    from pyspark.sql.window import Window
+    # The window ranks only the k rows kept.
     w = Window.orderBy(F.col("signups_generated").desc(), F.col("user_id").asc())
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"),

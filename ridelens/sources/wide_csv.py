@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.operators.referral_screen import NON_PHONE_HEADERS, refer_tallies_clean
+from ridelens.operators.referral_screen import refer_tallies_clean
 
 # Name of the first column of every export.
 DATE_HEADER = "Date"
@@ -61,5 +61,3 @@ def read_wide_counts(spark: SparkSession, files: Mapping[str, str | Sequence[str
         long = cells if long is None else long.unionByName(cells)
     return refer_tallies_clean(long)
 
-
-__all__ = ["read_wide_counts", "wide_counts_cells", "NON_PHONE_HEADERS"]
