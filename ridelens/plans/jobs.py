@@ -346,7 +346,8 @@ def cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_base_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature for every account, written as a table."""
     t = Tables(spark, data_dir)
-    return profile.write_table(profile.user_base_profile(t), scratch_path(spark, "user_base_profile"))
+    return profile.write_table(profile.user_base_profile(t), scratch_path(spark, "user_base_profile"),
+                               sort_by="user_id")
 
 
 def profile_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,7 +355,7 @@ def profile_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     before, after = profile.split_bookings_at(t.bookings, "2024-07-01")
     base = scratch_path(spark, "user_profile")
-    profile.write_table(profile.user_base_profile(t, before), f"{base}/version=0")
+    profile.write_table(profile.user_base_profile(t, before), f"{base}/version=0", sort_by="user_id")
     merged = profile.refresh_profile(t, f"{base}/version=0", f"{base}/version=1", t.bookings, after)
     return merged.select("user_id", *profile.BOOKING_COLUMNS)
 

@@ -145,8 +145,14 @@ def user_base_profile(t: Tables, bookings: DataFrame | None = None, users: DataF
     return feats.join(phones, "user_id", "left").select("user_id", *FEATURE_COLUMNS, "refer_attempts")
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path`` and return the table as read back."""
+def write_table(df: DataFrame, path: str, sort_by: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and return the table as read back.
+
+    ``sort_by`` orders rows within each file (no shuffle), so lookups on that
+    key skip row groups by their min/max statistics.
+    """
+    if sort_by:
+        df = df.sortWithinPartitions(sort_by)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -178,7 +184,7 @@ def refresh_profile(t: Tables, current_path: str, new_path: str, all_bookings: D
     if not inserted_ids.isEmpty():
         inserted = user_base_profile(t, all_bookings, users=inserted_ids, **params)
         merged = merged.unionByName(inserted.select(*current.columns))
-    return write_table(merged, new_path)
+    return write_table(merged, new_path, sort_by="user_id")
 
 
 def split_bookings_at(bookings: DataFrame, cutoff_local: str, tz: str = DEFAULT_TZ) -> tuple[DataFrame, DataFrame]:
