@@ -16,7 +16,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.functions.phones import whole_number
 from ridelens.operators.referral_screen import refer_tallies_clean
+from ridelens.operators.relational import enrich
 
 # Name of the first column of every export.
 DATE_HEADER = "Date"
@@ -61,3 +63,18 @@ def read_wide_counts(spark: SparkSession, files: Mapping[str, str | Sequence[str
         long = cells if long is None else long.unionByName(cells)
     return refer_tallies_clean(long)
 
+
+
+def refer_attempts_from_exports(cohort: DataFrame, spark: SparkSession,
+                                files: Mapping[str, str | Sequence[str]], phone: str = "phone") -> DataFrame:
+    """Attach ``refer_attempts`` to a cohort straight from the wide export files.
+
+    Counts of both exports are summed per phone over every day; a cohort
+    phone without counts gets 0.
+    """
+    counts = read_wide_counts(spark, files)
+    per_phone = counts.groupBy(F.col("phone_number").alias("__phone")).agg(
+        F.sum("n").cast("bigint").alias("refer_attempts"))
+    keyed = cohort.withColumn("__phone_key", whole_number(phone))
+    return enrich(keyed, per_phone, key="__phone_key", feature_key="__phone",
+                  defaults={"refer_attempts": 0}).drop("__phone_key")

@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from ridelens.sources.wide_csv import read_wide_counts
+from ridelens.sources.wide_csv import read_wide_counts, refer_attempts_from_exports
 
 
 def _write(folder, name, text):
@@ -38,3 +38,15 @@ def test_rejects_unknown_headers_by_name(spark):
     bad = _write(d, "bad.csv", "Date,5550000001,Total\n2024/01/30,2,2\n")
     with pytest.raises(ValueError, match="Total"):
         read_wide_counts(spark, {"option_selected": bad}).collect()
+
+
+def test_attempts_from_exports(spark):
+    d = tempfile.mkdtemp(prefix="wide-")
+    option = _write(d, "option.csv", "Date,5550000001,5550000002,undefined\n"
+                    "2024/01/30,2,0,9\n2024/01/31,1,,9\n2024/2/1,4,0,9\n")
+    code = _write(d, "code.csv", "Date,,5550000001,5550000002,undefined\n"
+                  "2024/01/31,7,10,5,9\n2024/02/01,7,20,0,9\n")
+    cohort = spark.createDataFrame([("5550000001",), ("5550000002",), ("5559999999",), (None,)], "phone string")
+    got = {r.phone: r.refer_attempts for r in refer_attempts_from_exports(
+        cohort, spark, {"option_selected": option, "code_copied": code}).collect()}
+    assert got == {"5550000001": 37, "5550000002": 5, "5559999999": 0, None: 0}
