@@ -38,13 +38,19 @@ def counted_bookings(bookings: DataFrame, assume_unique: bool = False) -> DataFr
 
 
 def monthly_active_riders(bookings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Riders, rides and retail rides per local month of booking."""
+    """Riders, rides and retail rides per local month of booking.
+
+    Aggregated per (month, user) first, then per month: distinct riders
+    become a plain count, with no row expansion for the distinct aggregate.
+    """
     rows = counted_bookings(bookings.select("booking_id", "user_id", "created_time", "status",
                                             "booking_type", "is_delete"))
-    return rows.groupBy(local_month("created_time", tz).alias("month")).agg(
-        F.count_distinct("user_id").alias("riders"),
-        F.count(F.lit(1)).alias("rides"),
-        F.count_if(rules.is_retail_type()).alias("retail_rides"),
+    per_user = rows.groupBy(local_month("created_time", tz).alias("month"), "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(rules.is_retail_type()).alias("retail"))
+    return per_user.groupBy("month").agg(
+        F.count(F.lit(1)).alias("riders"),
+        F.sum("n").cast("bigint").alias("rides"),
+        F.sum("retail").cast("bigint").alias("retail_rides"),
     )
 
 
@@ -69,11 +75,13 @@ def coupon_family_usage(bookings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Counted rides, riders and revenue per local month and coupon family."""
     rows = counted_bookings(bookings.select("booking_id", "user_id", "created_time", "status",
                                             "coupon_code", "discounted_fare", "is_delete"))
-    return rows.groupBy(local_month("created_time", tz).alias("month"),
-                        rules.coupon_family().alias("family")).agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.count_distinct("user_id").alias("users"),
-        F.coalesce(F.sum(rules.clean_double("discounted_fare")), F.lit(0.0)).alias("revenue"),
+    per_user = rows.groupBy(local_month("created_time", tz).alias("month"),
+                            rules.coupon_family().alias("family"), "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(rules.clean_double("discounted_fare")).alias("revenue"))
+    return per_user.groupBy("month", "family").agg(
+        F.sum("n").cast("bigint").alias("rides"),
+        F.count(F.lit(1)).alias("users"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
     )
 
 
@@ -95,9 +103,10 @@ def booking_status_daily(bookings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame
     """Live bookings and distinct bookers per local day and upper-cased status."""
     rows = unique_bookings(bookings.where(rules.live_filter()).select(
         "booking_id", "user_id", "created_time", "status"))
-    return rows.groupBy(local_date("created_time", tz).alias("day"),
-                        F.upper("status").alias("status_key")).agg(
-        F.count(F.lit(1)).alias("bookings"), F.count_distinct("user_id").alias("users"))
+    per_user = rows.groupBy(local_date("created_time", tz).alias("day"),
+                            F.upper("status").alias("status_key"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("day", "status_key").agg(
+        F.sum("n").cast("bigint").alias("bookings"), F.count(F.lit(1)).alias("users"))
 
 
 def route_hourly_load(bookings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:

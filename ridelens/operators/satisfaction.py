@@ -62,14 +62,22 @@ def nps_by_segment(nps_responses: DataFrame, cohort_members: DataFrame) -> DataF
 
 
 def csat_by_month(trip_ratings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Monthly mean live rating, rated rides and distinct raters."""
+    """Monthly mean live rating, rated rides and distinct raters.
+
+    Aggregated per (month, user) first, so distinct raters are a plain count.
+    """
     rows = trip_ratings.where(rules.live_filter()).select(
         local_month("created_time", tz).alias("month"), "user_id", "rating")
-    return rows.groupBy("month").agg(
-        F.count("rating").alias("rated_rides"),
-        F.avg("rating").alias("csat"),
-        F.count_distinct(F.when(F.col("rating").isNotNull(), F.col("user_id"))).alias("raters"),
+    per_user = rows.groupBy("month", "user_id").agg(
+        F.count("rating").alias("n"), F.sum("rating").alias("total"))
+    monthly = per_user.groupBy("month").agg(
+        F.sum("n").cast("bigint").alias("rated_rides"),
+        F.sum("total").alias("total"),
+        F.count_if(F.col("n") > 0).alias("raters"),
     )
+    return monthly.select("month", "rated_rides",
+                          F.try_divide(F.col("total").cast("double"), F.col("rated_rides").cast("double")).alias("csat"),
+                          "raters")
 
 
 # Reference SQL (DuckDB): mean and count of non-null live ratings in the first half of 2024.
