@@ -1,4 +1,4 @@
-"""The promoter model learns a planted signal, judged on held-out users."""
+"""The promoter model learns a planted signal, measured on held-out users."""
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
