@@ -104,12 +104,15 @@ class _DeviceListUpserter:
 
     The streaming aggregate keeps each (user, device) pair's earliest live
     registration in the state store and emits the pairs a micro-batch
-    changed. This writer appends them to a pair changelog, then rebuilds the
-    lists of just the changed users from that changelog (all batches up to
-    this one, so a replayed batch rebuilds the same rows) and appends those
-    user rows to the result changelog.
+    changed. This writer appends them to a pair changelog partitioned by a
+    hash bucket of the user, then rebuilds the lists of just the changed
+    users from the buckets they fall in (all batches up to this one, so a
+    replayed batch rebuilds the same rows) and appends those user rows to
+    the result changelog.
     """
 
+    buckets = 64
+
     def __init__(self, work_dir: str):
         self.pairs = f"{work_dir}/pairs"
         self.users = f"{work_dir}/table"
@@ -118,9 +121,12 @@ class _DeviceListUpserter:
         if batch.isEmpty():
             return
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{self.pairs}/batch_id={batch_id}")
+        bucketed = batch.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)))
+        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.pairs}/batch_id={batch_id}")
+        touched = [r[0] for r in bucketed.select("bucket").distinct().collect()]
         changed = batch.select("user_id").distinct()
-        pairs = (spark.read.parquet(self.pairs).where(F.col("batch_id") <= batch_id)
+        pairs = (spark.read.parquet(self.pairs)
+                 .where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(touched))
                  .join(changed, "user_id", "left_semi")
                  .groupBy("user_id", "device_id").agg(F.min("first_seen").alias("t")))
         lists = pairs.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("t", "device_id"))).alias("d"))
