@@ -22,3 +22,20 @@ def test_most_frequent_ties_to_lowest_value_null_last(spark):
                                 (3, None)], "u int, r int")
     got = {r.u: (r.r, r.n) for r in most_frequent_per_key(df, "u", "r").collect()}
     assert got == {1: (3, 2), 2: (9, 2), 3: (None, 1)}
+
+
+def test_extreme_per_key_ignores_null_order(spark):
+    from ridelens.operators.relational import extreme_per_key
+    df = spark.createDataFrame([(1, 5, "a"), (1, 9, "b"), (1, None, "c"), (2, None, "d"), (3, 1, None)],
+                               "u int, t int, v string")
+    assert {r.u: r.v for r in extreme_per_key(df, "u", "t", "v").collect()} == {1: "b", 3: None}
+    assert {r.u: r.v for r in extreme_per_key(df, "u", "t", "v", latest=False).collect()} == {1: "a", 3: None}
+
+
+def test_conform_casts_to_declared_types(spark):
+    from ridelens.sources.tables import conform
+    raw = spark.createDataFrame([(1, 0, "x"), (2, 1, None)], "USER_ID int, is_delete int, device_id string")
+    out = conform(raw, "user_devices")
+    assert [f.simpleString() for f in out.schema.fields] == [
+        "user_id:bigint", "device_id:string", "created_time:bigint", "is_delete:boolean"]
+    assert [(r.user_id, r.is_delete) for r in out.orderBy("user_id").collect()] == [(1, False), (2, True)]
