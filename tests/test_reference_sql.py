@@ -14,7 +14,7 @@ from ridelens.operators import (
     satisfaction,
 )
 from ridelens.operators import referral_graph
-from ridelens.plans import ingest, jobs
+from ridelens.plans import ingest, jobs, profile
 from ridelens.streaming import jobs as streams
 from tests.compare import assert_same
 
@@ -78,6 +78,8 @@ CASES = [
     (jobs.load_user_accounts, ingest.LOAD_USER_ACCOUNTS_SQL),
     (jobs.lapsed_riders, reports.LAPSED_RIDERS_SQL),
     (jobs.route_cancellation_rate, reports.ROUTE_CANCELLATION_RATE_SQL),
+    (jobs.cohort_profile, profile.COHORT_PROFILE_SQL),
+    (jobs.user_base_profile, profile.USER_BASE_PROFILE_SQL),
 ]
 
 ORDERED = [(jobs.referral_leaderboard, referrals.REFERRAL_LEADERBOARD_SQL)]
@@ -93,6 +95,9 @@ def test_ranked_job_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001).orderBy("rank"), sql, sf001, ordered=True)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:12], ids=[c[0].__name__ for c in CASES[:12]])
+ODD = CASES[:12] + [(jobs.cohort_profile, profile.COHORT_PROFILE_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", ODD, ids=[c[0].__name__ for c in ODD])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
