@@ -169,3 +169,27 @@ def identity_clusters(user_accounts: DataFrame, user_devices: DataFrame, max_rou
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "user_id", F.col("label").alias("cluster_id"), "cluster_size")
+
+
+# Reference SQL (DuckDB): reachability over links to each shared identifier's smallest account.
+IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE acc AS (SELECT DISTINCT user_id, phone_number FROM user_accounts),
+links AS (
+  SELECT user_id, 'p:' || CAST(phone_number AS VARCHAR) AS link FROM acc WHERE phone_number IS NOT NULL
+  UNION
+  SELECT user_id, 'd:' || device_id FROM user_devices
+  WHERE is_delete = false AND device_id IS NOT NULL AND user_id IN (SELECT user_id FROM acc)
+),
+hub AS (SELECT link, min(user_id) AS m FROM links GROUP BY link),
+edges AS (
+  SELECT l.user_id AS u, h.m AS v FROM links l JOIN hub h ON l.link = h.link
+  UNION
+  SELECT h.m, l.user_id FROM links l JOIN hub h ON l.link = h.link
+),
+reach(u, v) AS (SELECT u, v FROM edges UNION SELECT r.u, e.v FROM reach r JOIN edges e ON e.u = r.v),
+lab AS (
+  SELECT a.user_id, least(a.user_id, coalesce(min(r.v), a.user_id)) AS cluster_id
+  FROM (SELECT DISTINCT user_id FROM acc) a LEFT JOIN reach r ON r.u = a.user_id GROUP BY a.user_id
+)
+SELECT user_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM lab
+"""

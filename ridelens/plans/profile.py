@@ -302,3 +302,7 @@ COHORT_PROFILE_SQL = (
     " AS phone_key FROM cohort_members)\n"
     "SELECT cm.cohort_id, cm.user_id, cm.phone, cm.segment," + _FEATURE_SELECT + "\nFROM cm"
     + _FEATURE_JOINS.format(u="cm.user_id", p="cm.phone_key"))
+
+# Reference SQL (DuckDB): after the merge the table equals a rebuild over all bookings.
+PROFILE_TABLE_REFRESH_SQL = (
+    "SELECT user_id, " + ", ".join(BOOKING_COLUMNS) + " FROM (" + USER_BASE_PROFILE_SQL + ")")

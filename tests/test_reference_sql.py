@@ -80,6 +80,8 @@ CASES = [
     (jobs.route_cancellation_rate, reports.ROUTE_CANCELLATION_RATE_SQL),
     (jobs.cohort_profile, profile.COHORT_PROFILE_SQL),
     (jobs.user_base_profile, profile.USER_BASE_PROFILE_SQL),
+    (jobs.profile_table_refresh, profile.PROFILE_TABLE_REFRESH_SQL),
+    (jobs.identity_clusters, identity.IDENTITY_CLUSTERS_SQL),
 ]
 
 ORDERED = [(jobs.referral_leaderboard, referrals.REFERRAL_LEADERBOARD_SQL)]
