@@ -55,20 +55,22 @@ BOOKING_COLUMNS = [
 _DEFAULTS = {"age": 0, "gender": "na", "salary": 0.0, "signups_generated": 0}
 
 
-def _channel(user_accounts: DataFrame, booking_feats: DataFrame, users: DataFrame | None) -> DataFrame:
-    live = unique_accounts(user_accounts).where(rules.live_filter()).select("user_id", "referred_by")
-    if users is not None:
-        live = restrict_to_cohort(live, users)
-    joined = live.join(booking_feats.select("user_id", "first_booking_btl"), "user_id", "left")
-    return joined.select("user_id", channel_of(F.col("first_booking_btl"), F.col("referred_by")).alias("aqu_channel"))
-
-
 def booking_columns(t: Tables, bookings: DataFrame, users: DataFrame | None, tz: str = DEFAULT_TZ,
                     ride_window=RIDE_WINDOW) -> DataFrame:
-    """Per user, the booking-derived profile columns (including the channel)."""
+    """Per user, the booking-derived profile columns (including the channel).
+
+    Live accounts are joined into the booking features once, so the
+    bookings are scanned a single time for all of these columns.
+    """
     feats = booking_features(bookings, ride_window[0], ride_window[1], tz, users)
-    channel = _channel(t.user_accounts, feats, users)
-    return feats.drop("first_booking_btl").join(channel, "user_id", "full")
+    live = (unique_accounts(t.user_accounts).where(rules.live_filter())
+            .select("user_id", "referred_by", F.lit(True).alias("__live")))
+    if users is not None:
+        live = restrict_to_cohort(live, users)
+    joined = feats.join(live, "user_id", "full")
+    channel = F.when(F.col("__live"), channel_of(F.col("first_booking_btl"), F.col("referred_by")))
+    keep = [c for c in feats.columns if c not in ("user_id", "first_booking_btl")]
+    return joined.select("user_id", *keep, channel.alias("aqu_channel"))
 
 
 def user_features(t: Tables, users: DataFrame, bookings: DataFrame | None = None,

@@ -41,3 +41,15 @@ def test_results_do_not_depend_on_session_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_whole_profile_plans_stay_native(spark, sf001):
+    from ridelens.plans import profile
+    from ridelens.sources.tables import Tables
+    t = Tables(spark, sf001)
+    for df in (profile.user_base_profile(t), profile.cohort_profile(t, t.cohort_members)):
+        plan = _plan(df)
+        for bad in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
+            assert bad not in plan
+        # One scan of bookings serves every booking feature.
+        assert plan.count("bookings.parquet") == 1
