@@ -36,3 +36,21 @@ def test_rider_retention_grid(spark):
            for r in reports.rider_retention(bookings).collect()}
     assert got == {(dt.date(2024, 1, 1), 0): (2, 2), (dt.date(2024, 1, 1), 1): (1, 2),
                    (dt.date(2024, 1, 1), 2): (1, 2), (dt.date(2024, 2, 1), 0): (1, 1)}
+
+
+def test_nps_by_segment_counts_a_response_once_per_group(spark):
+    from ridelens.operators import satisfaction
+    members = frame(spark, "cohort_members", [
+        dict(cohort_id="a", user_id=1, segment="x"), dict(cohort_id="a", user_id=1, segment="x"),
+        dict(cohort_id="a", user_id=2, segment=None), dict(cohort_id="b", user_id=1, segment="x"),
+        dict(cohort_id="b", user_id=None, segment="x"),
+    ])
+    responses = frame(spark, "nps_responses", [
+        dict(response_id=1, user_id=1, score=10.0, submitted_time=0, channel="app"),
+        dict(response_id=2, user_id=1, score=3.0, submitted_time=0, channel="app"),
+        dict(response_id=3, user_id=2, score=float("nan"), submitted_time=0, channel="sms"),
+        dict(response_id=4, user_id=None, score=10.0, submitted_time=0, channel="sms"),
+    ])
+    got = {(r.cohort_id, r.segment): (r.responses, r.nps)
+           for r in satisfaction.nps_by_segment(responses, members).collect()}
+    assert got == {("a", "x"): (2, 0.0), ("a", None): (1, 0.0), ("b", "x"): (2, 0.0)}
