@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ridelens.checkpoints import scratch_path
+from ridelens.llm.mixing import mix_sources
+from ridelens.llm.sharding import assign_shards
 from ridelens.llm.token_counts import count_tokens
 from ridelens.llm.token_files import read_token_files, write_token_files
 
@@ -34,3 +37,29 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every document's tokens, for context limits and training budgets."""
     return count_tokens(read_documents(spark, data_dir), _tokenizer("piece_bpe_32k.model"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every document on one of 64 training shards by its id."""
+    return assign_shards(read_documents(spark, data_dir).select("doc_id"), "doc_id",
+                         [f"shard-{i:02d}" for i in range(64)])
+
+
+def count_words(text: str = "text") -> Column:
+    """The number of runs of characters other than ASCII white space, 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+
+
+def source_weights(documents: DataFrame) -> DataFrame:
+    """Weights 5, 2, 1, repeating, over the sources in code-point order, a null source last."""
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weights = F.array(*map(F.lit, (5, 2, 1)))
+    return (documents.select("source").distinct()
+            .select("source", F.element_at(weights, (place % 3 + 1).cast("int")).alias("weight")))
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources to their weights, half as large again as the corpus."""
+    documents = read_documents(spark, data_dir)
+    return (mix_sources(documents, source_weights(documents), count_words(), share=1.5, most=2.0)
+            .select("doc_id", "size", "source_size", "target", "taken", "source", "copies"))

@@ -14,6 +14,7 @@ Ids take 16 bits where the vocabulary allows it, else 32.
 from __future__ import annotations
 
 import os
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -29,43 +30,65 @@ from tokenizers import Tokenizer
 
 from ridelens.llm.texts import text_pieces
 
-#: Words whose ids a worker keeps; beyond that it starts anew.
-KEPT_WORDS = 1_000_000
+#: Written forms and, apart from them, plain words whose ids a worker keeps;
+#: beyond that it starts anew.
+KEPT_FORMS, KEPT_WORDS = 400_000, 900_000
 
 #: Sequences in a record batch.
 BATCH_SEQUENCES = 256
 
 
-class WordEncoder(dict):
+class WordEncoder:
     """Token ids of texts, as bytes, with each word encoded once.
 
-    For tokenizers that drop white space and never let a token reach over it;
-    others raise ``ValueError``. Ids are those of the ``tokenizers`` library.
+    For tokenizers that drop white space and case and never let a token reach
+    from a letter to a mark or over white space; others raise ``ValueError``.
+    Ids are those of the ``tokenizers`` library.
     """
 
     def __init__(self, tokenizer: bytes):
-        super().__init__()
         self._library = Tokenizer.from_buffer(tokenizer)
         self._library.no_truncation()
         self._library.no_padding()
         self.dtype = np.dtype("<u2" if self._library.get_vocab_size() <= 1 << 16 else "<u4")
-        probe = ["It's", "a", "ﬁrst,", "<b>12</b>", "É", "x"]
-        if self._ids([" \n".join(probe)])[0] != b"".join(self._ids(probe)):
+        self._forms: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}
+        probe = ["It's", "a", "ﬁrst", "!,", "<b>12</b>", "É", "x", "."]
+        if self._ids(["It's a  \nﬁrst!, <b>12</b> É X."])[0] != b"".join(self._ids(probe)):
             raise ValueError("the tokenizer does not treat words on their own")
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes()
                 for e in self._library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, forms: set[str]) -> None:
+        """Encode new forms: a plain word once, whatever its case and the marks after it."""
+        parts = {form: _word_and_marks(form) for form in forms}
+        new = list({part for pair in parts.values() for part in pair}.difference(self._words))
+        if len(self._words) + len(new) > KEPT_WORDS:
+            self._words.clear()
+            new = list({part for pair in parts.values() for part in pair})
+        self._words.update(zip(new, self._ids(new), strict=True))
+        self._forms.update((form, self._words[word] + self._words[marks]) for form, (word, marks) in parts.items())
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split).difference(self))
-        if len(self) + len(new) > KEPT_WORDS:
-            self.clear()
-            new = list(set().union(*split))
-        self.update(zip(new, self._ids(new), strict=True))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        forms = set().union(*split)
+        if len(self._forms) > KEPT_FORMS:
+            self._forms.clear()
+        self._learn(forms.difference(self._forms))
+        return [b"".join(map(self._forms.__getitem__, words)) for words in split]
+
+
+def _word_and_marks(form: str) -> tuple[str, str]:
+    """Part ``form`` into a word in lower case and the marks after it, where that can't change its tokens."""
+    word = form.rstrip(string.punctuation)
+    # A special token begins with "<"; outside ASCII, case and accents depend on each other.
+    if "<" in form or not word[-1:].isalpha():
+        word = form
+    marks = form[len(word):]
+    return (word.lower() if word.isascii() and "<" not in word else word), marks
 
 
 @lru_cache(maxsize=2)
