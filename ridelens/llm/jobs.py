@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ridelens.checkpoints import scratch_path
 from ridelens.llm.mixing import mix_sources
+from ridelens.llm.quality import score_quality
 from ridelens.llm.sharding import assign_shards
 from ridelens.llm.token_counts import count_tokens
 from ridelens.llm.token_files import read_token_files, write_token_files
@@ -22,6 +23,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/labels.parquet")
+
+
 def _tokenizer(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -63,3 +68,8 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_documents(spark, data_dir)
     return (mix_sources(documents, source_weights(documents), count_words(), share=1.5, most=2.0)
             .select("doc_id", "size", "source_size", "target", "taken", "source", "copies"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality by the labelled ones."""
+    return score_quality(read_documents(spark, data_dir), read_labels(spark, data_dir))

@@ -14,7 +14,6 @@ Ids take 16 bits where the vocabulary allows it, else 32.
 from __future__ import annotations
 
 import os
-import string
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -30,9 +29,8 @@ from tokenizers import Tokenizer
 
 from ridelens.llm.texts import text_pieces
 
-#: Written forms and, apart from them, plain words whose ids a worker keeps;
-#: beyond that it starts anew.
-KEPT_FORMS, KEPT_WORDS = 400_000, 900_000
+#: Words whose ids a worker keeps; beyond that it starts anew.
+KEPT_WORDS = 1_000_000
 
 #: Sequences in a record batch.
 BATCH_SEQUENCES = 256
@@ -51,48 +49,48 @@ class WordEncoder:
         self._library.no_truncation()
         self._library.no_padding()
         self.dtype = np.dtype("<u2" if self._library.get_vocab_size() <= 1 << 16 else "<u4")
-        self._forms: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
-        probe = ["It's", "a", "ﬁrst", "!,", "<b>12</b>", "É", "x", "."]
-        if self._ids(["It's a  \nﬁrst!, <b>12</b> É X."])[0] != b"".join(self._ids(probe)):
+        self._marks = dict(zip(("", ".", ","), self._ids(["", ".", ","]), strict=True))
+        probe = ["It's", "a", "ﬁrst", "!,", "<b>12</b>", "É", "Internationally."]
+        if self._ids([" \n".join(probe)])[0] != b"".join(self.encode(probe)):
             raise ValueError("the tokenizer does not treat words on their own")
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes()
                 for e in self._library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, forms: set[str]) -> None:
-        """Encode new forms: a plain word once, whatever its case and the marks after it."""
-        parts = {form: _word_and_marks(form) for form in forms}
-        new = list({part for pair in parts.values() for part in pair}.difference(self._words))
-        if len(self._words) + len(new) > KEPT_WORDS:
-            self._words.clear()
-            new = list({part for pair in parts.values() for part in pair})
-        self._words.update(zip(new, self._ids(new), strict=True))
-        self._forms.update((form, self._words[word] + self._words[marks]) for form, (word, marks) in parts.items())
+    def _learn(self, forms: list[str]) -> None:
+        """Encode new forms; plain English words go straight to the library's vocabulary model."""
+        known, split, others = self._words, self._library.model.tokenize, []
+        for form in forms:
+            mark = form[-1:] if form[-1:] in (".", ",") else ""
+            word = form[:-1] if mark else form
+            if not (word.isascii() and word.isalpha()):
+                others.append(form)
+                continue
+            word = word.lower()
+            ids = known.get(word)
+            if ids is None:
+                ids = known[word] = np.array([token.id for token in split(word)], self.dtype).tobytes()
+            known[form] = ids + self._marks[mark]
+        known.update(zip(others, self._ids(others), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         forms = set().union(*split)
-        if len(self._forms) > KEPT_FORMS:
-            self._forms.clear()
-        self._learn(forms.difference(self._forms))
-        return [b"".join(map(self._forms.__getitem__, words)) for words in split]
-
-
-def _word_and_marks(form: str) -> tuple[str, str]:
-    """Part ``form`` into a word in lower case and the marks after it, where that can't change its tokens."""
-    word = form.rstrip(string.punctuation)
-    # A special token begins with "<"; outside ASCII, case and accents depend on each other.
-    if "<" in form or not word[-1:].isalpha():
-        word = form
-    marks = form[len(word):]
-    return (word.lower() if word.isascii() and "<" not in word else word), marks
+        new = forms.difference(self._words)
+        if len(self._words) + len(new) > KEPT_WORDS:
+            self._words.clear()
+            new = forms
+        self._learn(list(new))
+        return [b"".join(map(self._words.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=2)
 def _encoder(tokenizer: bytes) -> WordEncoder:
+    # Spark already runs a task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(tokenizer)
 
 
