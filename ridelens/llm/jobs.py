@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ridelens.checkpoints import scratch_path
 from ridelens.llm.mixing import mix_sources
+from ridelens.llm.near_duplicates import near_duplicates
 from ridelens.llm.quality import score_quality
 from ridelens.llm.sharding import assign_shards
 from ridelens.llm.token_counts import count_tokens
@@ -73,3 +74,8 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality by the labelled ones."""
     return score_quality(read_documents(spark, data_dir), read_labels(spark, data_dir))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that share most of their five-word shingles."""
+    return near_duplicates(read_documents(spark, data_dir))
