@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.checkpoints import scratch_path
+from ridelens.llm.decontamination import find_leaks
 from ridelens.llm.mixing import mix_sources
 from ridelens.llm.near_duplicates import near_duplicates
 from ridelens.llm.quality import score_quality
+from ridelens.llm.repeated_passages import remove_repeated
 from ridelens.llm.sharding import assign_shards
 from ridelens.llm.token_counts import count_tokens
 from ridelens.llm.token_files import read_token_files, write_token_files
@@ -79,3 +81,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents that share most of their five-word shingles."""
     return near_duplicates(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from all documents what 200-byte strings repeat anywhere in the corpus."""
+    return remove_repeated(read_documents(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the benchmark items that documents hold, re-parameterised ones included."""
+    return find_leaks(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.checkpoints import scratch_path
-from ridelens.llm.texts import WindowHashes, mix, text_pieces, utf8
+from ridelens.llm.texts import WindowHashes, complete_groups, mix, text_pieces, utf8
 from ridelens.operators.components import connected_components
 
 #: Texts of one band that are compared in one group; larger bands are cut into blocks.
@@ -227,13 +227,14 @@ def near_duplicates(documents: DataFrame, *, similarity: float = 0.8, words: int
     kept = spark.read.parquet(f"{path}/kept")
 
     texts = documents.select(F.col("doc_id").cast("long").alias("rep"), F.col("text").cast("string"))
-    groups = _grouped_sets(texts.join(kept, "rep"), words, bands)
+    # The smaller side is hashed, so that no text is sorted.
+    groups = _grouped_sets(texts.join(kept.hint("shuffle_hash"), "rep"), words, bands)
     groups = (groups.repartition("key", "band", "left", "right")
               .sortWithinPartitions("key", "band", "left", "right", "rep"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("rep", pa.int64()), ("root", pa.int64()), ("links", pa.int64())])
-        for group in _groups(batches, ["key", "band", "left", "right"]):
+        for group in complete_groups(batches, ["key", "band", "left", "right"]):
             found = list(_compare(group, similarity))
             if found:
                 yield pa.RecordBatch.from_pylist(found, schema)
@@ -288,29 +289,3 @@ def _grouped_sets(texts: DataFrame, words: int, bands: int) -> DataFrame:
 
     return texts.mapInArrow(
         spread, "key long, band int, left int, right int, side int, rep long, bands array<long>, shingles binary")
-
-
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Cut sorted rows into tables of equal keys, across the batches they come in."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [batch.column(k).to_numpy() for k in keys]
-        change = np.zeros(batch.num_rows, bool)
-        for column in columns:
-            change[1:] |= column[1:] != column[:-1]
-        change[0] = last != tuple(c[0] for c in columns)
-        last = tuple(c[-1] for c in columns)
-        cuts = np.flatnonzero(change).tolist()
-        if held and (not cuts or cuts[0] > 0):
-            held.append(batch.slice(0, cuts[0] if cuts else batch.num_rows))
-        if cuts:
-            if held:
-                yield pa.Table.from_batches(held)
-            for start, end in zip(cuts[:-1], cuts[1:]):
-                yield pa.Table.from_batches([batch.slice(start, end - start)])
-            held = [batch.slice(cuts[-1])]
-    if held:
-        yield pa.Table.from_batches(held)

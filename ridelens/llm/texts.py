@@ -8,7 +8,7 @@ its length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -47,18 +47,41 @@ def text_pieces(batch: pa.RecordBatch, limit: int = PIECE_BYTES) -> Iterator[pa.
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string column one after the other, and where each text starts.
+    """All bytes of a string or binary column one after the other, and where each text starts.
 
     A null counts as an empty text. The second array has one entry more than
     there are texts.
     """
-    texts = texts.fill_null("").cast(pa.large_string())
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def complete_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str], least: int = 1) -> Iterator[pa.Table]:
+    """Cut rows that come sorted by ``keys`` into tables of whole groups, ``least`` rows or more at a time."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(key).to_numpy() for key in keys]
+        new = np.zeros(batch.num_rows, bool)
+        for column in columns:
+            new[1:] |= column[1:] != column[:-1]
+        new[0] = last is not None and last != [column[0] for column in columns]
+        last = [column[-1] for column in columns]
+        start, rows = 0, sum(b.num_rows for b in held)
+        for cut in np.flatnonzero(new).tolist():
+            if rows + cut - start >= least:
+                yield pa.Table.from_batches([*held, batch.slice(start, cut - start)])
+                held, start, rows = [], cut, 0
+        held.append(batch.slice(start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 @lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The base's powers 0..size and their inverses."""
