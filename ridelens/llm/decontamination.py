@@ -29,7 +29,10 @@ UNITS = (
     "degree degrees meter meters metre metres kilometer kilometers kilometre kilometres"
 ).split()
 
-_WORD = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+")
+#: Marks after which a capital letter says nothing.
+_STARTS = frozenset(".!?:\n\"“”")
+
+_TOKENS = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+|[.!?:\n\"“”]")
 _UNITS = frozenset(UNITS)
 
 #: Word hashes of the three placeholders.
@@ -42,22 +45,23 @@ def template(text: str) -> tuple[list[str], np.ndarray]:
     A unit counts after a number only. A name is a capitalised word that does
     not begin a sentence and is not in capitals throughout.
     """
-    words, kinds, end = [], [], 0
-    for match in _WORD.finditer(text):
-        word = match[0]
-        lower = word.lower()
-        kind = 0
-        if word[0].isdigit():
-            kind = 1
-        elif lower in _UNITS and kinds and kinds[-1] == 1:
-            kind = 2
-        elif lower != word and word[1:] == lower[1:] and len(word) > 1:
-            before = text[end:match.start()]
-            kind = 3 * bool(words and not any(mark in before for mark in ".!?:\n\"“”"))
-        words.append(lower)
-        kinds.append(kind)
-        end = match.end()
-    return words, np.array(kinds, np.uint8)
+    tokens = _TOKENS.findall(text)
+    kinds = bytearray(len(tokens))
+    mark = 9
+    for i in [i for i, token in enumerate(tokens) if not token.islower()]:
+        token = tokens[i]
+        if token in _STARTS:
+            kinds[i] = mark
+        elif token[0].isdigit():
+            kinds[i] = 1
+            if i + 1 < len(tokens) and tokens[i + 1].lower() in _UNITS:
+                kinds[i + 1] = 2
+        else:
+            tokens[i] = lower = token.lower()
+            if lower != token and len(token) > 1 and token[1:] == lower[1:] and i and kinds[i - 1] != mark:
+                kinds[i] = kinds[i] or 3
+    kinds = np.frombuffer(kinds, np.uint8)
+    return [token for token in tokens if token not in _STARTS], kinds[kinds != mark]
 
 
 _HASHES: dict[str, int] = {}

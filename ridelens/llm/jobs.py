@@ -20,6 +20,7 @@ from ridelens.llm.repeated_passages import remove_repeated
 from ridelens.llm.sharding import assign_shards
 from ridelens.llm.token_counts import count_tokens
 from ridelens.llm.token_files import read_token_files, write_token_files
+from ridelens.llm.toxicity import score_toxicity
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +36,18 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents as token ids in Arrow files, and list them as read back."""
-    folder = scratch_path(spark, "token-files")
-    shards = write_token_files(read_documents(spark, data_dir), _tokenizer("word_bpe_49k.json"), folder, end_id=2)
+def token_files_of(documents: DataFrame) -> DataFrame:
+    """Write documents as token ids in Arrow files, and list them as read back."""
+    folder = scratch_path(documents.sparkSession, "token-files")
+    shards = write_token_files(documents, _tokenizer("word_bpe_49k.json"), folder, end_id=2)
     return read_token_files(shards, folder)
 
 
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token ids, ready for training."""
+    return token_files_of(read_documents(spark, data_dir))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every document's tokens, for context limits and training budgets."""
     return count_tokens(read_documents(spark, data_dir), _tokenizer("piece_bpe_32k.model"))
@@ -91,3 +97,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the benchmark items that documents hold, re-parameterised ones included."""
     return find_leaks(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity by a grammar learned from the labelled ones."""
+    return score_toxicity(read_documents(spark, data_dir), read_labels(spark, data_dir))
