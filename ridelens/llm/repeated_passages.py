@@ -29,9 +29,9 @@ from ridelens.llm.texts import WindowHashes, complete_groups, mix, text_pieces,
 #: Bytes of an anchor.
 GRAM = 32
 
-#: Surroundings of one anchor that are sorted in one task. Where there are
-#: more, each string is dealt by its own hashes instead.
-SORTED_TOGETHER = 256
+#: Surroundings of one anchor that are sorted in one task: some 200 MB of
+#: memory. Where there are more, each string is dealt by its own hashes instead.
+SORTED_TOGETHER = 16_384
 
 
 def find_anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> dict[str, np.ndarray]:
@@ -151,7 +151,8 @@ def _sorted_spans(surroundings: DataFrame, length: int) -> DataFrame:
             .mapInArrow(sort, "key long, low long, high long"))
 
 
-def remove_repeated(documents: DataFrame, *, length: int = 200, keep_text: bool = False) -> DataFrame:
+def remove_repeated(documents: DataFrame, *, length: int = 200, keep_text: bool = False,
+                    sorted_together: int = SORTED_TOGETHER) -> DataFrame:
     """Remove every byte that a repeated string of ``length`` bytes covers.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are not read.
@@ -186,7 +187,7 @@ def remove_repeated(documents: DataFrame, *, length: int = 200, keep_text: bool
     asked = (kinds.join(several, "anchor")
              .groupBy(F.col("one.key").alias("key"))
              .agg(F.collect_list(F.struct("anchor", "one.low", "one.high", (F.col("times") == 1).alias("once"),
-                                          (F.col("kinds") > SORTED_TOGETHER).alias("common"))).alias("asked")))
+                                          (F.col("kinds") > sorted_together).alias("common"))).alias("asked")))
     # Repeated rows share a key; one of them is enough to read the text from.
     around = save(_surroundings(texts.select("key", "text").join(asked.hint("shuffle_hash"), "key"), length), "around")
     common = around.where("body is null").select("anchor", "more", "key", "low", "high", "once")
