@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ridelens.checkpoints import scratch_path
 from ridelens.llm.suffix_sort import repeated
 from ridelens.llm.texts import WindowHashes, complete_groups, mix, text_pieces, utf8
+from ridelens.operators.relational import skew_safe_join
 
 #: Bytes of an anchor.
 GRAM = 32
@@ -176,23 +177,26 @@ def remove_repeated(documents: DataFrame, *, length: int = 200, keep_text: bool
     texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
 
     anchors = _anchors(texts.select("key", "text"), length)
-    often = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    anchors = save(anchors.join(often, "anchor"), "anchors")
+    often = save(anchors.groupBy("anchor").count().where("count > 1"), "often")
+    # A very common anchor is dealt to many tasks; at most 1,000 can hold a thousandth of all rows.
+    total = often.agg(F.sum("count")).first()[0] or 0
+    anchors = save(skew_safe_join(anchors, often.select("anchor"), "anchor",
+                                  hot=often.where(F.col("count") > total / 1000)), "anchors")
     kinds = save(anchors.groupBy("anchor", "around")
                  .agg(F.count("*").alias("times"), F.min(F.struct("key", "low", "high")).alias("one")), "kinds")
     whole = (anchors.join(kinds.where("times > 1").select("anchor", "around"), ["anchor", "around"])
              .select("key", "low", "high"))
 
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    asked = (kinds.join(several, "anchor")
+    asked = (skew_safe_join(kinds, several, "anchor")
              .groupBy(F.col("one.key").alias("key"))
              .agg(F.collect_list(F.struct("anchor", "one.low", "one.high", (F.col("times") == 1).alias("once"),
                                           (F.col("kinds") > sorted_together).alias("common"))).alias("asked")))
     # Repeated rows share a key; one of them is enough to read the text from.
     around = save(_surroundings(texts.select("key", "text").join(asked.hint("shuffle_hash"), "key"), length), "around")
-    common = around.where("body is null").select("anchor", "more", "key", "low", "high", "once")
-    twice = common.groupBy("anchor", "more").count().where("count > 1").select("anchor", "more")
-    edges = (common.where("once").join(twice, ["anchor", "more"]).select("key", "low", "high")
+    common = around.where("body is null").select(F.struct("anchor", "more").alias("string"), "key", "low", "high", "once")
+    twice = common.groupBy("string").count().where("count > 1").select("string")
+    edges = (skew_safe_join(common.where("once"), twice, "string").select("key", "low", "high")
              .unionByName(_sorted_spans(around.where("body is not null"), length)))
 
     spans = (whole.unionByName(edges).groupBy("key")
