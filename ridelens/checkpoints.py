@@ -29,6 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="ridelens-checkpoints-")
     _log.warning("spark.checkpoint.dir is not set; using local folder %s", local)
     sc.setCheckpointDir(local)

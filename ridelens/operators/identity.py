@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from ridelens.checkpoints import cut_lineage
 from ridelens.functions import rules
 from ridelens.functions.phones import whole_number
+from ridelens.operators.components import connected_components
 from ridelens.operators.referrals import unique_accounts
 from ridelens.operators.relational import (
     enrich,
     feature_scope,
-    hot_keys,
     restrict_to_cohort,
     skew_safe_join,
 )
@@ -133,42 +133,23 @@ def identity_links(user_accounts: DataFrame, user_devices: DataFrame) -> DataFra
     return phones.unionByName(devices).distinct()
 
 
-def identity_clusters(user_accounts: DataFrame, user_devices: DataFrame, max_rounds: int = 64) -> DataFrame:
+def identity_clusters(user_accounts: DataFrame, user_devices: DataFrame) -> DataFrame:
     """Connected groups of accounts sharing a phone number or a live device.
 
-    Minimum-label propagation over the account-to-link bipartite graph: each
-    round every link takes the smallest label of its accounts and every
-    account the smallest label of its links, then jumps to its label's label.
-    Both steps are hash aggregates with map-side combining, so a phone shared
-    by a million accounts is one partial row per task, and the join handing a
-    link's label back to its accounts salts the hot links. Rounds are
-    checkpointed; the loop stops when no label changes. Returns (user_id,
-    cluster_id, cluster_size), cluster_id being the smallest id in the group.
+    Each account is tied to the smallest account of each of its phones and
+    devices, and the groups these ties form are found in rounds that grow with
+    the logarithm of the longest chain. Accounts of a phone shared by very
+    many are dealt to several tasks. Returns (user_id, cluster_id,
+    cluster_size), cluster_id being the smallest id in the group.
     """
     nodes = unique_accounts(user_accounts).select("user_id")
     links = cut_lineage(identity_links(user_accounts, user_devices))
-    hot = cut_lineage(hot_keys(links, "link"))
-    labels = cut_lineage(nodes.select("user_id", F.col("user_id").alias("label")))
-    for _ in range(max_rounds):
-        per_link = links.join(labels, "user_id").groupBy("link").agg(F.min("label").alias("ll"))
-        via_links = skew_safe_join(links, per_link, "link", hot=hot).groupBy("user_id").agg(
-            F.min("ll").alias("ll"))
-        step = labels.join(via_links, "user_id", "left").select(
-            "user_id", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        hop = step.select(F.col("user_id").alias("l_id"), F.col("label").alias("l_label"))
-        jumped = step.join(hop, step["label"] == hop["l_id"], "left").select(
-            "user_id", F.least("label", F.coalesce("l_label", "label")).alias("label"), step["label"].alias("old"))
-        new = cut_lineage(jumped.select("user_id", "label"))
-        changed = new.join(labels.withColumnRenamed("label", "prev"), "user_id").where(
-            F.col("label") != F.col("prev")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "user_id", F.col("label").alias("cluster_id"), "cluster_size")
+    smallest = links.groupBy("link").agg(F.min("user_id").alias("smallest"))
+    groups = connected_components(skew_safe_join(links, smallest, "link"), "user_id", "smallest")
+    labels = cut_lineage(nodes.join(groups, F.col("user_id") == F.col("node"), "left")
+                         .select("user_id", F.coalesce("component", "user_id").alias("cluster_id")))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("user_id", "cluster_id", "cluster_size")
 
 
 # Reference SQL (DuckDB): reachability over links to each shared identifier's smallest account.

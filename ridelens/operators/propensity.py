@@ -32,9 +32,9 @@ CATEGORICAL_FEATURES = ["gender", "aqu_channel"]
 
 
 def promoter_labels(nps_responses: DataFrame) -> DataFrame:
-    """(user_id, label): 1.0 when the user's latest valid answer is 9 or more."""
+    """(user_id, label): 1.0 when the user's latest valid answer (0 to 10) is 9 or more."""
     valid = nps_responses.where(F.col("user_id").isNotNull()).select(
-        "user_id", "submitted_time", rules.clean_double("score").alias("score")).where(F.col("score").isNotNull())
+        "user_id", "submitted_time", rules.clean_double("score").alias("score")).where(F.col("score").between(0, 10))
     latest = valid.groupBy("user_id").agg(F.max_by("score", F.struct("submitted_time", "score")).alias("score"))
     return latest.select("user_id", (F.col("score") >= PROMOTER_MIN).cast("double").alias("label"))
 

@@ -60,15 +60,21 @@ def feature_scope(cohort: DataFrame, key: str = "user_id", within: DataFrame | N
 
 
 def restrict_to_cohort(table: DataFrame, cohort: DataFrame, key: str = "user_id",
-                       table_key: str = "user_id") -> DataFrame:
+                       table_key: str = "user_id", spread: str | None = None, salts: int = 16) -> DataFrame:
     """Rows of ``table`` whose key appears in ``cohort`` (a left semi join).
 
     A cohort listing a user several times does not repeat rows. Spark plans a
     broadcast semi join when the cohort's keys are small and a shuffled one
-    otherwise.
+    otherwise. ``spread`` names a column of ``table`` with many values: by its
+    hash, a shuffled join deals the rows of each key to ``salts`` tasks, so one
+    user with a tenth of all rows does not hold up the job.
     """
     keys = cohort.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull())
-    return table.join(keys, table[table_key] == keys["__k"], "left_semi")
+    if spread is None:
+        return table.join(keys, table[table_key] == keys["__k"], "left_semi")
+    keys = keys.select("__k", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("__salt"))
+    salt = F.pmod(F.xxhash64(table[spread]), F.lit(salts)).cast("int")
+    return table.join(keys, (table[table_key] == keys["__k"]) & (salt == keys["__salt"]), "left_semi")
 
 
 def unique_rows(df: DataFrame, key: str) -> DataFrame:
@@ -162,10 +168,13 @@ def most_frequent_per_key(df: DataFrame, key: str, value: str,
 
 
 def extreme_per_key(df: DataFrame, key: str, order: str, value: str, latest: bool = True) -> DataFrame:
-    """The ``value`` on the row with the greatest (or least) non-null ``order`` per key."""
+    """The ``value`` on the row with the greatest (or least) non-null ``order`` per key.
+
+    Of rows that tie in ``order``, the greatest (or least) value counts.
+    """
     rows = df.where(F.col(order).isNotNull())
     pick = F.max_by if latest else F.min_by
-    return rows.groupBy(key).agg(pick(F.col(value), F.col(order)).alias(value))
+    return rows.groupBy(key).agg(pick(F.col(value), F.struct(order, value)).alias(value))
 
 
 # Reference SQL (DuckDB): counted bookings with the retail flag.

@@ -26,14 +26,9 @@ from ridelens.operators.relational import (
 # Default window of ride and rating features: the first half of 2024.
 RIDE_WINDOW = ("2024-01-01", "2024-06-30")
 
-_BOOKING_FEATURES = [
-    "route_id_morn", "rides_morn", "route_id_eve", "rides_eve", "first_ride_date",
-    "first_paid_date", "first_sub_date", "total_rides", "first_booking_btl",
-]
-
 
 def _for_users(bookings: DataFrame, users: DataFrame | None) -> DataFrame:
-    return bookings if users is None else restrict_to_cohort(bookings, users)
+    return bookings if users is None else restrict_to_cohort(bookings, users, spread="booking_id")
 
 
 def preferred_routes(bookings: DataFrame, from_date=RIDE_WINDOW[0], to_date=RIDE_WINDOW[1],

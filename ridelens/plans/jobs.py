@@ -32,7 +32,7 @@ from ridelens.operators.demographics import DEFAULT_AS_OF_YEAR
 from ridelens.checkpoints import scratch_path
 from ridelens.functions.times import local_midnight_ms
 from ridelens.plans import ingest, profile
-from ridelens.sources.tables import Tables, read_table
+from ridelens.sources.tables import Tables, read_table, table_files
 from ridelens.streaming import jobs as streams
 
 
@@ -219,7 +219,7 @@ def restrict_to_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings of the members of the 'winback_q3' campaign cohort."""
     t = Tables(spark, data_dir)
     members = t.cohort_members.where(F.col("cohort_id") == "winback_q3")
-    return relational.unique_bookings(relational.restrict_to_cohort(t.bookings, members))
+    return relational.unique_bookings(relational.restrict_to_cohort(t.bookings, members, spread="booking_id"))
 
 
 # ---- reports ------------------------------------------------------------
@@ -376,33 +376,27 @@ def load_user_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_bookings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bookings extract into a table holding each booking once."""
-    return streams.dedupe_bookings_stream(spark, data_dir, scratch_path(spark, "bookings_stream"),
-                                          file_glob="bookings.parquet")
+    return streams.dedupe_bookings_stream(spark, table_files(data_dir, "bookings"), scratch_path(spark, "bookings_stream"))
 
 
 def route_daily_rides_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.route_daily_rides_stream(spark, data_dir, scratch_path(spark, "route_daily_rides"),
-                                            file_glob="bookings.parquet")
+    return streams.route_daily_rides_stream(spark, table_files(data_dir, "bookings"), scratch_path(spark, "route_daily_rides"))
 
 
 def user_ride_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.user_ride_totals_stream(spark, data_dir, scratch_path(spark, "user_ride_totals"),
-                                           file_glob="bookings.parquet")
+    return streams.user_ride_totals_stream(spark, table_files(data_dir, "bookings"), scratch_path(spark, "user_ride_totals"))
 
 
 def csat_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.csat_stream(spark, data_dir, scratch_path(spark, "csat"),
-                               file_glob="trip_ratings.parquet")
+    return streams.csat_stream(spark, table_files(data_dir, "trip_ratings"), scratch_path(spark, "csat"))
 
 
 def device_list_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.device_list_stream(spark, data_dir, scratch_path(spark, "device_lists"),
-                                      file_glob="user_devices.parquet")
+    return streams.device_list_stream(spark, table_files(data_dir, "user_devices"), scratch_path(spark, "device_lists"))
 
 
 def signups_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.signups_daily_stream(spark, data_dir, scratch_path(spark, "signups_daily"),
-                                        file_glob="user_accounts.parquet")
+    return streams.signups_daily_stream(spark, table_files(data_dir, "user_accounts"), scratch_path(spark, "signups_daily"))
 
 
 def promoter_propensity(spark: SparkSession, data_dir: str) -> DataFrame:

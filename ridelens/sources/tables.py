@@ -18,16 +18,26 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_files(base_dir: str, name: str) -> str:
+    """A pattern for file streams that matches table ``name``, be it one file or a folder of files."""
+    return f"{base_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns of table ``name`` and cast them to their types."""
+    """Select the declared columns of table ``name`` and cast them to their types.
+
+    A missing column raises ``ValueError``: read as nulls, a misspelt
+    ``is_delete`` would leave no live row.
+    """
     schema = TABLE_SCHEMAS[name]
     present = {c.lower(): c for c in df.columns}
+    missing = [f.name for f in schema.fields if f.name.lower() not in present]
+    if missing:
+        raise ValueError(f"table {name} lacks column(s) {missing}")
     cols = []
     for field in schema.fields:
-        src = present.get(field.name.lower())
-        if src is None:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif df.schema[src].dataType == field.dataType:
+        src = present[field.name.lower()]
+        if df.schema[src].dataType == field.dataType:
             cols.append(F.col(src).alias(field.name))
         else:
             cols.append(F.col(src).cast(field.dataType).alias(field.name))

@@ -3,8 +3,8 @@
 The exports can be wider than a CSV reader's column limit, since there is a
 column per phone number, and files of one export may list their columns in
 different orders. So each file is read as lines: its header line is split
-into (position, name), every data line into (position, cell), and cells are
-joined to the names of their own file. Only blank and numeric cells survive
+into (position, name), every data line into (day, position, cell), and cells
+are joined to the names of their own file. Only blank and numeric cells survive
 the filter; headers that are neither digits, blank nor 'undefined' are
 rejected by name.
 """
@@ -13,40 +13,40 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.phones import whole_number
-from ridelens.operators.referral_screen import refer_tallies_clean
+from ridelens.operators.referral_screen import check_headers, refer_tallies_clean
 from ridelens.operators.relational import enrich
 
 # Name of the first column of every export.
 DATE_HEADER = "Date"
 
 
+def _unquoted(cell: Column) -> Column:
+    return F.regexp_replace(F.trim(cell), '^"|"$', "")
+
+
 def _cells(lines: DataFrame) -> DataFrame:
-    """(file, line, pos, cell) of every cell of every line, quotes and CR removed."""
-    text = F.regexp_replace(F.col("value"), "\r$", "")
-    return lines.select(
-        F.col("_metadata.file_path").alias("file"), text.alias("line"),
-    ).where(F.col("line") != "").select(
-        "file", "line", F.posexplode(F.split("line", ",", -1)).alias("pos", "cell"),
-    ).withColumn("cell", F.regexp_replace(F.trim("cell"), '^"|"$', ""))
+    """(file, day, pos, cell) of every cell after a line's first, which is its day; quotes and CR removed."""
+    parts = lines.where(~F.col("value").rlike("^\r?$")).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.split(F.regexp_replace("value", "\r$", ""), ",", -1).alias("parts"))
+    return (parts.select("file", _unquoted(F.col("parts")[0]).alias("day"), F.posexplode("parts").alias("pos", "cell"))
+            .where("pos > 0").withColumn("cell", _unquoted(F.col("cell"))))
 
 
 def wide_counts_cells(spark: SparkSession, kind: str, paths: str | Sequence[str]) -> DataFrame:
-    """Long cells (kind, day, header, tally) of one export's CSV files."""
+    """Long cells (kind, day, header, tally) of one export's CSV files; blank cells are left out."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     cells = _cells(spark.read.text(paths))
-    first = F.split("line", ",", 2)[0]
-    is_header = F.regexp_replace(F.trim(first), '^"|"$', "") == DATE_HEADER
-    headers = cells.where(is_header & (F.col("pos") > 0)).select("file", "pos", F.col("cell").alias("header"))
-    data = cells.where(~is_header)
-    days = data.where(F.col("pos") == 0).select("file", "line", F.col("cell").alias("day"))
-    values = data.where((F.col("pos") > 0) & (F.col("cell") != "")).join(days, ["file", "line"])
-    joined = values.join(headers, ["file", "pos"])
-    return joined.select(F.lit(kind).alias("kind"), "day", "header",
-                         F.col("cell").try_cast("double").alias("tally"))
+    headers = cells.where(F.col("day") == DATE_HEADER).select("file", "pos", F.col("cell").alias("header"))
+    # Checked here, since a column of blank cells leaves no trace below.
+    check_headers(headers)
+    values = cells.where((F.col("day") != DATE_HEADER) & (F.col("cell") != ""))
+    return values.join(headers, ["file", "pos"]).select(
+        F.lit(kind).alias("kind"), "day", "header", F.col("cell").try_cast("double").alias("tally"))
 
 
 def read_wide_counts(spark: SparkSession, files: Mapping[str, str | Sequence[str]]) -> DataFrame:
@@ -61,8 +61,7 @@ def read_wide_counts(spark: SparkSession, files: Mapping[str, str | Sequence[str
     for kind, paths in files.items():
         cells = wide_counts_cells(spark, kind, paths)
         long = cells if long is None else long.unionByName(cells)
-    return refer_tallies_clean(long)
-
+    return refer_tallies_clean(long, validate=False)
 
 
 def refer_attempts_from_exports(cohort: DataFrame, spark: SparkSession,

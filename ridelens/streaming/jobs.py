@@ -23,38 +23,31 @@ from ridelens.sources.schemas import BOOKINGS, TRIP_RATINGS, USER_ACCOUNTS, USER
 from ridelens.streaming.sinks import ChangelogSink, read_latest, run_to_end
 
 
-def _read(spark: SparkSession, source: str, schema: StructType, max_files: int | None,
-          file_glob: str | None = None) -> DataFrame:
-    """File stream over the Parquet files landing in folder ``source``.
-
-    ``file_glob`` narrows the stream to matching file names, for a folder
-    that holds other tables too.
-    """
+def _read(spark: SparkSession, source: str, schema: StructType, max_files: int | None) -> DataFrame:
+    """File stream over the Parquet files landing in ``source``, a folder or a pattern of paths."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source)
 
 
 def dedupe_bookings_stream(spark: SparkSession, source: str, work_dir: str,
-                           max_files: int | None = None, file_glob: str | None = None) -> DataFrame:
+                           max_files: int | None = None) -> DataFrame:
     """Append each booking exactly once to a Parquet table, despite resent rows.
 
     Streaming ``dropDuplicates`` remembers every booking id seen; the file sink
     commits each micro-batch atomically through its metadata log.
     """
-    stream = _read(spark, source, BOOKINGS, max_files, file_glob).dropDuplicates(["booking_id"])
+    stream = _read(spark, source, BOOKINGS, max_files).dropDuplicates(["booking_id"])
     writer = stream.writeStream.format("parquet").outputMode("append").option("path", f"{work_dir}/table")
     run_to_end(writer, f"{work_dir}/checkpoint")
     return spark.read.parquet(f"{work_dir}/table")
 
 
 def route_daily_rides_stream(spark: SparkSession, source: str, work_dir: str, tz: str = DEFAULT_TZ,
-                             max_files: int | None = None, file_glob: str | None = None) -> DataFrame:
+                             max_files: int | None = None) -> DataFrame:
     """Per route and local boarding day: retail rides and morning rides, kept current."""
-    rides = (_read(spark, source, BOOKINGS, max_files, file_glob)
+    rides = (_read(spark, source, BOOKINGS, max_files)
              .where(rules.live_filter()).where(rules.is_counted_status() & rules.is_retail_type())
              .where(F.col("boarding_time").isNotNull())
              .select("booking_id", "route_id", "boarding_time")
@@ -69,9 +62,9 @@ def route_daily_rides_stream(spark: SparkSession, source: str, work_dir: str, tz
 
 
 def user_ride_totals_stream(spark: SparkSession, source: str, work_dir: str,
-                            max_files: int | None = None, file_glob: str | None = None) -> DataFrame:
+                            max_files: int | None = None) -> DataFrame:
     """Per user: lifetime counted rides and latest booking time, upserted per micro-batch."""
-    rides = (_read(spark, source, BOOKINGS, max_files, file_glob)
+    rides = (_read(spark, source, BOOKINGS, max_files)
              .where(rules.live_filter()).where(rules.is_counted_status())
              .select("booking_id", "user_id", "created_time")
              .dropDuplicates(["booking_id"]))
@@ -84,10 +77,9 @@ def user_ride_totals_stream(spark: SparkSession, source: str, work_dir: str,
     return read_latest(spark, f"{work_dir}/table", ["user_id"], schema)
 
 
-def csat_stream(spark: SparkSession, source: str, work_dir: str, max_files: int | None = None,
-                file_glob: str | None = None) -> DataFrame:
+def csat_stream(spark: SparkSession, source: str, work_dir: str, max_files: int | None = None) -> DataFrame:
     """Per user: lifetime mean of live ratings and count of rated rides."""
-    ratings = _read(spark, source, TRIP_RATINGS, max_files, file_glob).where(rules.live_filter())
+    ratings = _read(spark, source, TRIP_RATINGS, max_files).where(rules.live_filter())
     scores = ratings.groupBy("user_id").agg(
         F.avg("rating").alias("csat"), F.count("rating").alias("rated_rides"))
     writer = scores.writeStream.outputMode("update").foreachBatch(ChangelogSink(f"{work_dir}/table"))
@@ -112,21 +104,21 @@ class _DeviceListUpserter:
     """
 
     buckets = 64
+    schema = "user_id long, device_id string, first_seen long, batch_id long, bucket int"
 
     def __init__(self, work_dir: str):
         self.pairs = f"{work_dir}/pairs"
         self.users = f"{work_dir}/table"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        bucketed = batch.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)))
+        bucketed = batch.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int"))
         bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.pairs}/batch_id={batch_id}")
-        touched = [r[0] for r in bucketed.select("bucket").distinct().collect()]
-        changed = batch.select("user_id").distinct()
-        pairs = (spark.read.parquet(self.pairs)
-                 .where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(touched))
+        # The batch is evaluated once; all else reads what was written.
+        log = batch.sparkSession.read.schema(self.schema).parquet(self.pairs)
+        written = log.where(F.col("batch_id") == batch_id)
+        touched = [r[0] for r in written.select("bucket").distinct().collect()]
+        changed = written.select("user_id").distinct()
+        pairs = (log.where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(touched))
                  .join(changed, "user_id", "left_semi")
                  .groupBy("user_id", "device_id").agg(F.min("first_seen").alias("t")))
         lists = pairs.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("t", "device_id"))).alias("d"))
@@ -135,13 +127,13 @@ class _DeviceListUpserter:
 
 
 def device_list_stream(spark: SparkSession, source: str, work_dir: str,
-                       max_files: int | None = None, file_glob: str | None = None) -> DataFrame:
+                       max_files: int | None = None) -> DataFrame:
     """Per user: live device ids ordered by first registration, upserted as registrations arrive.
 
     The state keeps each device's earliest registration per user, so a late
     registration with an earlier time moves its device forward.
     """
-    regs = (_read(spark, source, USER_DEVICES, max_files, file_glob)
+    regs = (_read(spark, source, USER_DEVICES, max_files)
             .where(rules.live_filter() & F.col("device_id").isNotNull()))
     first_seen = regs.groupBy("user_id", "device_id").agg(F.min("created_time").alias("first_seen"))
     writer = first_seen.writeStream.outputMode("update").foreachBatch(_DeviceListUpserter(work_dir))
@@ -150,9 +142,9 @@ def device_list_stream(spark: SparkSession, source: str, work_dir: str,
 
 
 def signups_daily_stream(spark: SparkSession, source: str, work_dir: str, tz: str = DEFAULT_TZ,
-                         max_files: int | None = None, file_glob: str | None = None) -> DataFrame:
+                         max_files: int | None = None) -> DataFrame:
     """Per local signup day: live accounts and referred live accounts, each account once."""
-    accounts = (_read(spark, source, USER_ACCOUNTS, max_files, file_glob).where(rules.live_filter())
+    accounts = (_read(spark, source, USER_ACCOUNTS, max_files).where(rules.live_filter())
                 .select("user_id", "created_time", "referred_by").dropDuplicates(["user_id"]))
     daily = accounts.groupBy(local_date("created_time", tz).alias("day")).agg(
         F.count(F.lit(1)).alias("signups"), F.count("referred_by").alias("referred"))

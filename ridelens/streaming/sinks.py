@@ -25,16 +25,16 @@ class ChangelogSink:
         self.path = path.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """The latest row per key of a changelog table (empty when nothing was written)."""
+    """The latest row per key of a changelog table (empty when no batch was written)."""
     try:
         log = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))

@@ -135,3 +135,13 @@ def test_identity_clusters_link_transitively(spark):
     ])
     got = {r.user_id: (r.cluster_id, r.cluster_size) for r in identity.identity_clusters(a, d).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1)}
+
+
+def test_a_long_chain_of_accounts_is_one_cluster(spark):
+    # Each account shares a device with the next; the smallest id comes last.
+    chain = [*range(2, 201), 1]
+    a = frame(spark, "user_accounts", [{"user_id": u, "is_delete": False} for u in chain])
+    d = frame(spark, "user_devices", [{"user_id": u, "device_id": f"d{i}", "is_delete": False}
+                                      for i, pair in enumerate(zip(chain, chain[1:])) for u in pair])
+    got = identity.identity_clusters(a, d).collect()
+    assert len(got) == 200 and {(r.cluster_id, r.cluster_size) for r in got} == {(1, 200)}

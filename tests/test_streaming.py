@@ -84,3 +84,19 @@ def test_signups_daily_stream(spark, t):
         F.count(F.lit(1)).alias("signups"), F.count("referred_by").alias("referred"))
     got = _run_in_two_halves(spark, t.user_accounts, streams.signups_daily_stream)
     assert normalise(got.collect()) == normalise(expect.collect())
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_streams_read_a_table_stored_as_files_in_a_folder(spark, t, files):
+    from ridelens.plans import jobs
+    folder = tempfile.mkdtemp(prefix="stream-tables-")
+    t.trip_ratings.repartition(files).write.parquet(f"{folder}/trip_ratings.parquet")
+    expect = satisfaction.csat_per_user(t.trip_ratings, "1900-01-01", "2100-12-31")
+    assert normalise(jobs.csat_stream(spark, folder).collect()) == normalise(
+        expect.select("user_id", "csat", "rated_rides").collect())
+
+
+def test_streams_read_a_table_stored_as_one_file(spark, t, odd):
+    from ridelens.plans import jobs
+    expect = identity.device_list_per_user(t.user_devices)
+    assert normalise(jobs.device_list_stream(spark, odd).collect()) == normalise(expect.collect())

@@ -50,3 +50,16 @@ def test_attempts_from_exports(spark):
     got = {r.phone: r.refer_attempts for r in refer_attempts_from_exports(
         cohort, spark, {"option_selected": option, "code_copied": code}).collect()}
     assert got == {"5550000001": 37, "5550000002": 5, "5559999999": 0, None: 0}
+
+
+def test_repeated_lines_add_up(spark):
+    d = tempfile.mkdtemp(prefix="wide-")
+    option = _write(d, "option.csv", "Date,5550000001\n2024/01/30,2\n2024/01/30,2\n")
+    assert [r.n for r in read_wide_counts(spark, {"option_selected": option}).collect()] == [4]
+
+
+def test_rejects_an_unknown_header_over_blank_cells(spark):
+    d = tempfile.mkdtemp(prefix="wide-")
+    bad = _write(d, "bad.csv", "Date,5550000001,Total\n2024/01/30,2,\n")
+    with pytest.raises(ValueError, match="Total"):
+        read_wide_counts(spark, {"option_selected": bad}).collect()
