@@ -27,8 +27,8 @@ from ridelens.operators.relational import (
 RIDE_WINDOW = ("2024-01-01", "2024-06-30")
 
 
-def _for_users(bookings: DataFrame, users: DataFrame | None) -> DataFrame:
-    return bookings if users is None else restrict_to_cohort(bookings, users, spread="booking_id")
+def _for_users(bookings: DataFrame, users: DataFrame | None, spread: str = "booking_id") -> DataFrame:
+    return bookings if users is None else restrict_to_cohort(bookings, users, spread=spread)
 
 
 def preferred_routes(bookings: DataFrame, from_date=RIDE_WINDOW[0], to_date=RIDE_WINDOW[1],
@@ -121,7 +121,7 @@ def milestone_dates(bookings: DataFrame, tz: str = DEFAULT_TZ, users: DataFrame
         .where(rules.is_counted_status() & rules.is_retail_type())
         .select("user_id", "created_time", "discounted_fare", "coupon_code")
     )
-    rides = _for_users(rides, users)
+    rides = _for_users(rides, users, spread="created_time")
     conditions = {
         "first_ride_date": F.lit(True),
         "first_paid_date": rules.is_paid_ride(),
