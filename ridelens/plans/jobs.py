@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ridelens.operators import (
     accounts,
     approx,
+    campaigns,
     demographics,
     identity,
     propensity,
@@ -24,14 +25,17 @@ from ridelens.operators import (
     referrals,
     relational,
     reports,
+    response_history,
     rides,
     sampling,
     satisfaction,
+    timetable,
 )
 from ridelens.operators.demographics import DEFAULT_AS_OF_YEAR
 from ridelens.checkpoints import scratch_path
 from ridelens.functions.times import local_midnight_ms
 from ridelens.plans import ingest, profile
+from ridelens.sources.audit import USER_TABLES, source_audit as audit_tables
 from ridelens.sources.tables import Tables, read_table, table_files
 from ridelens.streaming import jobs as streams
 
@@ -415,3 +419,44 @@ def lapsed_riders(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellations and no-shows per route and month."""
     return reports.route_cancellation_rate(Tables(spark, data_dir).bookings)
+
+
+def latest_ride(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rider's latest ride, for support agents and win-back messages."""
+    return campaigns.latest_ride(Tables(spark, data_dir).bookings)
+
+
+def rider_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and spend scores of all riders, to find valuable and fading ones."""
+    return campaigns.rider_value_scores(Tables(spark, data_dir).bookings)
+
+
+def coupon_redemption_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who received, applied and rode with each campaign's code."""
+    t = Tables(spark, data_dir)
+    return campaigns.coupon_redemption_funnel(t.coupon_issues, t.bookings)
+
+
+def referral_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Riders, paying riders and fares that each referrer brought, to judge referral rewards."""
+    t = Tables(spark, data_dir)
+    return campaigns.referral_value(t.user_accounts, t.bookings)
+
+
+def route_trip_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seats booked on every departure against its capacity."""
+    t = Tables(spark, data_dir)
+    return timetable.route_trip_occupancy(t.trips, t.bookings)
+
+
+def nps_response_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table of promoter models: answers with features as of then."""
+    t = Tables(spark, data_dir)
+    rows = response_history.nps_response_features(t.nps_responses, t.bookings, t.trip_ratings, t.user_accounts)
+    return profile.write_table(rows, scratch_path(spark, "nps_response_features"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, repeats and unknown users of every table that names users."""
+    t = Tables(spark, data_dir)
+    return audit_tables({name: getattr(t, name) for name in USER_TABLES}, t.user_accounts)

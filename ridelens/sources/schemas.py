@@ -55,6 +55,12 @@ COHORT_MEMBERS = _schema(
     ("cohort_id", StringType()), ("user_id", LongType()), ("phone", StringType()),
     ("segment", StringType()),
 )
+TRIPS = _schema(
+    ("trip_id", LongType()), ("route_id", LongType()), ("departure_time", LongType()), ("capacity", IntegerType()),
+)
+COUPON_ISSUES = _schema(
+    ("issue_id", LongType()), ("user_id", LongType()), ("coupon_code", StringType()), ("issued_time", LongType()),
+)
 
 TABLE_SCHEMAS: dict[str, StructType] = {
     "user_accounts": USER_ACCOUNTS,
@@ -68,4 +74,6 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "nps_responses": NPS_RESPONSES,
     "refer_tallies": REFER_TALLIES,
     "cohort_members": COHORT_MEMBERS,
+    "trips": TRIPS,
+    "coupon_issues": COUPON_ISSUES,
 }

@@ -4,21 +4,36 @@ import pytest
 
 from ridelens.operators import (
     accounts,
+    campaigns,
     demographics,
     identity,
     referral_screen,
     referrals,
     relational,
     reports,
+    response_history,
     rides,
     satisfaction,
+    timetable,
 )
 from ridelens.operators import referral_graph
 from ridelens.plans import ingest, jobs, profile
+from ridelens.sources import audit
 from ridelens.streaming import jobs as streams
 from tests.compare import assert_same
 
+ADDED = [
+    (jobs.latest_ride, campaigns.LATEST_RIDE_SQL),
+    (jobs.rider_value_scores, campaigns.RIDER_VALUE_SCORES_SQL),
+    (jobs.coupon_redemption_funnel, campaigns.COUPON_REDEMPTION_FUNNEL_SQL),
+    (jobs.referral_value, campaigns.REFERRAL_VALUE_SQL),
+    (jobs.route_trip_occupancy, timetable.ROUTE_TRIP_OCCUPANCY_SQL),
+    (jobs.nps_response_features, response_history.NPS_RESPONSE_FEATURES_SQL),
+    (jobs.source_audit, audit.SOURCE_AUDIT_SQL),
+]
+
 CASES = [
+    *ADDED,
     (jobs.preferred_route_morning, rides.PREFERRED_ROUTE_MORNING_SQL),
     (jobs.preferred_route_evening, rides.PREFERRED_ROUTE_EVENING_SQL),
     (jobs.total_rides, rides.TOTAL_RIDES_SQL),
@@ -97,7 +112,7 @@ def test_ranked_job_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001).orderBy("rank"), sql, sf001, ordered=True)
 
 
-ODD = CASES[:12] + [(jobs.cohort_profile, profile.COHORT_PROFILE_SQL)]
+ODD = CASES[:19] + [(jobs.cohort_profile, profile.COHORT_PROFILE_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", ODD, ids=[c[0].__name__ for c in ODD])
