@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ridelens.checkpoints import scratch_path
 from ridelens.llm import jobs
 from ridelens.llm.decontamination import find_leaks
-from ridelens.llm.mixing import mix_sources
 from ridelens.llm.near_duplicates import near_duplicates
 from ridelens.llm.quality import score_quality
 
@@ -47,8 +46,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source's documents as often as its weight asks for; a document taken twice is there twice."""
-    mix = mix_sources(docs, jobs.source_weights(docs), jobs.count_words())
-    copies = mix.where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies").hint("shuffle_hash")
+    copies = jobs.mix_of(docs).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies").hint("shuffle_hash")
     return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
             .select(*docs.columns))

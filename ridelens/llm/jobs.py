@@ -72,10 +72,14 @@ def source_weights(documents: DataFrame) -> DataFrame:
             .select("source", F.element_at(weights, (place % 3 + 1).cast("int")).alias("weight")))
 
 
+def mix_of(documents: DataFrame) -> DataFrame:
+    """Mix the documents' sources to their weights, half as large again as all documents."""
+    return mix_sources(documents, source_weights(documents), count_words(), share=1.5, most=2.0)
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources to their weights, half as large again as the corpus."""
-    documents = read_documents(spark, data_dir)
-    return (mix_sources(documents, source_weights(documents), count_words(), share=1.5, most=2.0)
+    """Decide how often a training mix takes each document."""
+    return (mix_of(read_documents(spark, data_dir))
             .select("doc_id", "size", "source_size", "target", "taken", "source", "copies"))
 
 

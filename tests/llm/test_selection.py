@@ -57,6 +57,14 @@ def test_mix_on_odd_rows(spark):
     assert mix_sources(empty, jobs.source_weights(empty), jobs.count_words()).count() == 0
 
 
+def test_pipeline_takes_as_much_as_the_mix_asks_for(spark):
+    table = spark.createDataFrame([(i, "one two three", "abc"[i % 3]) for i in range(900)],
+                                  "doc_id long, text string, source string")
+    taken = {r.source: r["count"] for r in corpus_pipeline.mix_to_weights(spark, table, "").groupBy("source").count().collect()}
+    # Half as much again as the 900 documents: the first source fills up at twice its size, the others share by 2 to 1.
+    assert taken == {"a": 600, "b": pytest.approx(500, abs=1), "c": pytest.approx(250, abs=1)}
+
+
 def test_reparameterised_questions_are_found(spark):
     question = "Yesterday Maria sold 12 apples and Maria kept 12 pears for 3 dollars each in the old market hall."
     variant = question.replace("Maria", "Jonas").replace("12", "45").replace("3 dollars", "7 euros")
