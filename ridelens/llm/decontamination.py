@@ -2,7 +2,8 @@
 
 Questions leak with other numbers, names or units put in. So texts are brought
 to a template first: each number, unit and name becomes a placeholder of its
-type. Windows of template words are matched by their hashes. A match counts
+type. A capitalised word that begins a sentence may be a name, so it is read
+both ways. Windows of template words are matched by their hashes. A match counts
 only if the slots are filled consistently: wherever the benchmark item repeats
 a value, the document repeats its own, so one renaming explains the whole
 window.
@@ -11,7 +12,7 @@ window.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +36,16 @@ _STARTS = frozenset(".!?:\n\"“”")
 _TOKENS = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+|[.!?:\n\"“”]")
 _UNITS = frozenset(UNITS)
 
-#: Word hashes of the three placeholders.
-NUMBER, UNIT, NAME = np.arange(1, 4, dtype=np.uint64)
+#: Kinds of words: plain ones, the three placeholders, and capitalised words that begin a sentence.
+PLAIN, NUMBER, UNIT, NAME, START = range(5)
 
 
 def template(text: str) -> tuple[list[str], np.ndarray]:
-    """The words of a text, lower-cased, and their kinds: 0 for a plain word, else the placeholder.
+    """The words of a text, lower-cased, and their kinds.
 
     A unit counts after a number only. A name is a capitalised word that does
-    not begin a sentence and is not in capitals throughout.
+    not begin a sentence and is not in capitals throughout. One that begins a
+    sentence may be a name or not.
     """
     tokens = _TOKENS.findall(text)
     kinds = bytearray(len(tokens))
@@ -53,13 +55,13 @@ def template(text: str) -> tuple[list[str], np.ndarray]:
         if token in _STARTS:
             kinds[i] = mark
         elif token[0].isdigit():
-            kinds[i] = 1
+            kinds[i] = NUMBER
             if i + 1 < len(tokens) and tokens[i + 1].lower() in _UNITS:
-                kinds[i + 1] = 2
+                kinds[i + 1] = UNIT
         else:
             tokens[i] = lower = token.lower()
-            if lower != token and len(token) > 1 and token[1:] == lower[1:] and i and kinds[i - 1] != mark:
-                kinds[i] = kinds[i] or 3
+            if lower != token and len(token) > 1 and token[1:] == lower[1:]:
+                kinds[i] = kinds[i] or (NAME if i and kinds[i - 1] != mark else START)
     kinds = np.frombuffer(kinds, np.uint8)
     return [token for token in tokens if token not in _STARTS], kinds[kinds != mark]
 
@@ -67,8 +69,8 @@ def template(text: str) -> tuple[list[str], np.ndarray]:
 _HASHES: dict[str, int] = {}
 
 
-def _hashes(words: list[str], kinds: np.ndarray) -> np.ndarray:
-    """A hash per template word."""
+def _hashes(words: list[str]) -> np.ndarray:
+    """A hash per word."""
     known = _HASHES
     if len(known) > 500_000:
         known.clear()
@@ -77,23 +79,42 @@ def _hashes(words: list[str], kinds: np.ndarray) -> np.ndarray:
         for start in range(8, len(word.encode()), 8):
             value = (value * 0xD6E8FEB86659FD93 + int.from_bytes(word.encode()[start:start + 8], "little")) % (1 << 64)
         known[word] = value
-    out = mix(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
-    return np.where(kinds > 0, kinds.astype(np.uint64), out)
-
-
-def windows(words: list[str], kinds: np.ndarray, size: int) -> np.ndarray:
-    """The hash of each window of ``size`` template words; one of all words for shorter texts."""
-    if not words:
-        return np.empty(0, np.uint64)
-    size = min(size, len(words))
-    hashes = _hashes(words, kinds)
-    count = len(words) - size + 1
-    total = np.full(count, size, np.uint64)
+    return mix(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
+
+
+def readings(kinds: np.ndarray) -> np.ndarray:
+    """The kinds in each way to read a text, a row each.
+
+    First all words stand for themselves, then numbers, units and names are
+    placeholders, and last the words that begin sentences count as names too.
+    """
+    return np.stack([np.zeros_like(kinds), np.where(kinds == START, PLAIN, kinds), np.where(kinds == START, NAME, kinds)])
+
+
+def windows(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The hash of each window of ``size`` words, given the words' hashes along the last axis."""
+    count = max(0, hashes.shape[-1] - size + 1)
+    total = np.full((*hashes.shape[:-1], count), size, np.uint64)
     for place in range(size):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[place:place + count]
+        total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[..., place:place + count]
     return mix(total)
 
 
+def lookup(known: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A test which hashes are among the ``known``, which are sorted."""
+    shift = np.uint64(42)
+    starts = np.zeros(1 << 22, bool)
+    starts[known >> shift] = True
+
+    def among(hashes: np.ndarray) -> np.ndarray:
+        out = starts[hashes >> shift]
+        maybe = hashes[out]
+        out[out] = known[np.minimum(np.searchsorted(known, maybe), len(known) - 1)] == maybe
+        return out
+
+    return among
+
+
 def slot_pattern(words: list[str], kinds: np.ndarray) -> str:
     """Which slots of a window hold equal values: each slot's value by the order of first use."""
     seen: dict[tuple[int, str], int] = {}
@@ -122,43 +143,45 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, window: int = 8, s
     spark = documents.sparkSession
 
     def cut(batches: Iterator[pa.RecordBatch], ids: str, known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([(ids, pa.int64()), ("window", pa.int64()), ("slots", pa.string()), ("plain", pa.int64())])
+        schema = pa.schema([(ids, pa.int64()), ("window", pa.int64()), ("key", pa.int64()), ("slots", pa.string()),
+                            ("plain", pa.int64())])
+        found_in = None if known is None else lookup(known)
         for batch in batches:
             out = []
-            for key, text in zip(batch.column(ids).to_pylist(), batch.column("text").to_pylist(), strict=True):
+            for row_id, text in zip(batch.column(ids).to_pylist(), batch.column("text").to_pylist(), strict=True):
                 words, kinds = template(text)
                 if len(words) < window:
                     continue
-                hashes = windows(words, kinds, window)
-                slots = np.convolve(kinds > 0, np.ones(window, int), "valid")
-                hit = slots * 2 <= window
-                if known is not None:
-                    place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                    hit &= known[place] == hashes
-                for i in np.flatnonzero(hit).tolist():
-                    part = words[i:i + window]
-                    out.append({ids: key, "window": int(hashes[i].view(np.int64)),
-                                "slots": slot_pattern(part, kinds[i:i + window]),
-                                "plain": int(mix(_hashes(part, np.zeros(window, np.uint8)) *
-                                                 np.arange(1, 2 * window, 2, dtype=np.uint64)).sum().view(np.int64))})
+                ways = readings(kinds)
+                keys = windows(np.where(ways > 0, ways, _hashes(words)), window)
+                if found_in is None:
+                    hit = np.tile(np.convolve(ways[1] > 0, np.ones(window, int), "valid") * 2 <= window, (3, 1))
+                else:
+                    hit = found_in(keys)
+                # Most windows read the same in two ways or all.
+                hit[1:] &= keys[1:] != keys[:-1]
+                for way, i in np.argwhere(hit).tolist():
+                    plain, name = keys[:2, i].view(np.int64).tolist()
+                    out.append({ids: row_id, "window": name, "key": int(keys[way, i].view(np.int64)),
+                                "slots": slot_pattern(words[i:i + window], ways[way, i:i + window]), "plain": plain})
             yield pa.RecordBatch.from_pylist(out, schema)
 
     def cut_windows(table: DataFrame, ids: str, known=None) -> DataFrame:
         rows = table.select(F.col(ids).cast("long"), F.col("text").cast("string")).dropna()
         return rows.mapInArrow(lambda batches: cut(batches, ids, None if known is None else known.value),
-                               f"{ids} long, window long, slots string, plain long")
+                               f"{ids} long, window long, key long, slots string, plain long")
 
     items = cut_lineage(cut_windows(benchmark, "item_id").distinct())
     sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
     passes = max(1, -(-items.count() // benchmark_block))
     matches = cut_windows(documents.limit(0), "doc_id")
     for number in range(passes):
-        part = items.where(F.pmod("window", F.lit(passes)) == number).select("window").distinct()
-        known = np.sort(part.toArrow().column("window").to_numpy().view(np.uint64))
+        part = items.where(F.pmod("key", F.lit(passes)) == number).select("key").distinct()
+        known = np.sort(part.toArrow().column("key").to_numpy().view(np.uint64))
         if len(known):
             matches = matches.unionByName(cut_windows(documents, "doc_id", spark.sparkContext.broadcast(known)))
-    matches = matches.groupBy("doc_id", "window", "slots").agg(F.collect_set("plain").alias("values"))
-    return (matches.join(items, ["window", "slots"])
+    matches = matches.groupBy("doc_id", "key", "slots").agg(F.collect_set("plain").alias("values"))
+    return (matches.join(items, ["key", "slots"])
             .groupBy("doc_id", "item_id", "window").agg(F.max(F.array_contains("values", F.col("plain"))).alias("same"))
             .groupBy("doc_id", "item_id").agg(F.count("*").alias("found"), F.min("same").alias("exact"))
             .join(sizes, "item_id")

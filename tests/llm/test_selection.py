@@ -81,6 +81,19 @@ def test_reparameterised_questions_are_found(spark):
     assert find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def leaks(spark, texts, items):
+    """The pairs found between texts and items that are numbered by their places."""
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id): r.exact for r in find_leaks(documents(spark, enumerate(texts)), benchmark).collect()}
+
+
+def test_renamed_people_who_open_sentences_are_found(spark):
+    question = "Maria has 12 apples. Maria buys 5 more. How many apples does Maria have?"
+    variant = question.replace("Maria", "Jonas").replace("12", "7").replace("5", "3")
+    texts = [variant, f"{prose(1, 20)} {variant}", question.replace("How", "how"), prose(2, 30)]
+    assert leaks(spark, texts, [question]) == {(0, 0): False, (1, 0): False, (2, 0): True}
+
+
 def test_additive_model_learns_pairs():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(4000, 4))
