@@ -6,7 +6,7 @@ type. A capitalised word that begins a sentence may be a name, so it is read
 both ways. Windows of template words are matched by their hashes. A match counts
 only if the slots are filled consistently: wherever the benchmark item repeats
 a value, the document repeats its own, so one renaming explains the whole
-window.
+window. Different values of the item may be equal in the document.
 """
 
 from __future__ import annotations
@@ -181,7 +181,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, window: int = 8, s
         if len(known):
             matches = matches.unionByName(cut_windows(documents, "doc_id", spark.sparkContext.broadcast(known)))
     matches = matches.groupBy("doc_id", "key", "slots").agg(F.collect_set("plain").alias("values"))
-    return (matches.join(items, ["key", "slots"])
+    # Equal slots of the item are equal in the document if no item value meets two document values.
+    values, pairs = F.split("slots", ","), F.arrays_zip(F.split("slots", ","), F.split("filled", ","))
+    consistent = F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(values))
+    return (matches.withColumnRenamed("slots", "filled").join(items, "key").where(consistent)
             .groupBy("doc_id", "item_id", "window").agg(F.max(F.array_contains("values", F.col("plain"))).alias("same"))
             .groupBy("doc_id", "item_id").agg(F.count("*").alias("found"), F.min("same").alias("exact"))
             .join(sizes, "item_id")

@@ -94,6 +94,15 @@ def test_renamed_people_who_open_sentences_are_found(spark):
     assert leaks(spark, texts, [question]) == {(0, 0): False, (1, 0): False, (2, 0): True}
 
 
+def test_different_values_may_become_equal(spark):
+    question = "a shop sells 12 red and 5 green pens and 12 caps today"
+    texts = [question.replace("12", "7").replace("5", "7"), question.replace("12 red", "7 red").replace("12 caps", "8 caps")]
+    benchmark = spark.createDataFrame([(0, question)], "item_id long, text string")
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark, window=12, share=1.0).collect()
+    # In the second text two numbers stand where the question repeats one.
+    assert [(r.doc_id, r.exact) for r in found] == [(0, False)]
+
+
 def test_additive_model_learns_pairs():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(4000, 4))
