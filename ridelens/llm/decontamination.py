@@ -129,7 +129,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, window: int = 8, s
     ``text``; other columns are not read. An item leaks into a document that
     has at least ``share`` of its distinct windows of ``window`` template
     words with consistent slots. Windows that are mostly placeholders say
-    nothing and are left out, as are items of fewer than ``window`` words.
+    nothing and are left out. An item without any other, or of fewer than
+    ``window`` words, leaks where all of it stands with its own words and
+    values; an item of a word or two is thus in very many documents.
 
     Returns a row per pair: ``doc_id``, ``item_id``, ``found`` and ``windows``
     (matched and all windows of the item) and ``exact``, whether the matched
@@ -142,44 +144,54 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, window: int = 8, s
     """
     spark = documents.sparkSession
 
-    def cut(batches: Iterator[pa.RecordBatch], ids: str, known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch], ids: str, known: np.ndarray | None,
+            sizes: list[int]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(ids, pa.int64()), ("window", pa.int64()), ("key", pa.int64()), ("slots", pa.string()),
-                            ("plain", pa.int64())])
+                            ("plain", pa.int64()), ("size", pa.int32()), ("literal", pa.bool_())])
         found_in = None if known is None else lookup(known)
         for batch in batches:
             out = []
             for row_id, text in zip(batch.column(ids).to_pylist(), batch.column("text").to_pylist(), strict=True):
                 words, kinds = template(text)
-                if len(words) < window:
+                if not words:
                     continue
                 ways = readings(kinds)
-                keys = windows(np.where(ways > 0, ways, _hashes(words)), window)
-                if found_in is None:
-                    hit = np.tile(np.convolve(ways[1] > 0, np.ones(window, int), "valid") * 2 <= window, (3, 1))
-                else:
-                    hit = found_in(keys)
-                # Most windows read the same in two ways or all.
-                hit[1:] &= keys[1:] != keys[:-1]
-                for way, i in np.argwhere(hit).tolist():
-                    plain, name = keys[:2, i].view(np.int64).tolist()
-                    out.append({ids: row_id, "window": name, "key": int(keys[way, i].view(np.int64)),
-                                "slots": slot_pattern(words[i:i + window], ways[way, i:i + window]), "plain": plain})
+                hashes = np.where(ways > 0, ways, _hashes(words))
+                for size in sizes if found_in else [min(window, len(words))]:
+                    # Strings of fewer words are only looked for as they are.
+                    keys, literal = windows(hashes if size == window else hashes[:1], size), False
+                    if found_in:
+                        hit = found_in(keys)
+                    else:
+                        hit = np.zeros(keys.shape, bool)
+                        if size == window:
+                            hit[:] = np.convolve(ways[1] > 0, np.ones(size, int), "valid") * 2 <= size
+                        if literal := not hit.any():
+                            hit[0] = True
+                    # Most windows read the same in two ways or all.
+                    hit[1:] &= keys[1:] != keys[:-1]
+                    for way, i in np.argwhere(hit).tolist():
+                        plain, key, name = keys[[0, way, 0 if literal or size < window else 1], i].view(np.int64).tolist()
+                        out.append({ids: row_id, "window": name, "key": key, "plain": plain, "size": size,
+                                    "slots": slot_pattern(words[i:i + size], ways[way, i:i + size]), "literal": literal})
             yield pa.RecordBatch.from_pylist(out, schema)
 
-    def cut_windows(table: DataFrame, ids: str, known=None) -> DataFrame:
+    def cut_windows(table: DataFrame, ids: str, known=None, sizes=()) -> DataFrame:
         rows = table.select(F.col(ids).cast("long"), F.col("text").cast("string")).dropna()
-        return rows.mapInArrow(lambda batches: cut(batches, ids, None if known is None else known.value),
-                               f"{ids} long, window long, key long, slots string, plain long")
+        return rows.mapInArrow(lambda batches: cut(batches, ids, None if known is None else known.value, sizes),
+                               f"{ids} long, window long, key long, slots string, plain long, size int, literal boolean")
 
     items = cut_lineage(cut_windows(benchmark, "item_id").distinct())
-    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
+    totals = (items.groupBy("item_id").agg(F.countDistinct("window").alias("windows"), F.every("literal").alias("whole"))
+              .withColumn("least", F.col("windows") * F.when(F.col("whole"), 1.0).otherwise(share)))
+    sizes = sorted(row["size"] for row in items.select("size").distinct().collect())
     passes = max(1, -(-items.count() // benchmark_block))
     matches = cut_windows(documents.limit(0), "doc_id")
     for number in range(passes):
         part = items.where(F.pmod("key", F.lit(passes)) == number).select("key").distinct()
         known = np.sort(part.toArrow().column("key").to_numpy().view(np.uint64))
         if len(known):
-            matches = matches.unionByName(cut_windows(documents, "doc_id", spark.sparkContext.broadcast(known)))
+            matches = matches.unionByName(cut_windows(documents, "doc_id", spark.sparkContext.broadcast(known), sizes))
     matches = matches.groupBy("doc_id", "key", "slots").agg(F.collect_set("plain").alias("values"))
     # Equal slots of the item are equal in the document if no item value meets two document values.
     values, pairs = F.split("slots", ","), F.arrays_zip(F.split("slots", ","), F.split("filled", ","))
@@ -187,6 +199,6 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, window: int = 8, s
     return (matches.withColumnRenamed("slots", "filled").join(items, "key").where(consistent)
             .groupBy("doc_id", "item_id", "window").agg(F.max(F.array_contains("values", F.col("plain"))).alias("same"))
             .groupBy("doc_id", "item_id").agg(F.count("*").alias("found"), F.min("same").alias("exact"))
-            .join(sizes, "item_id")
-            .where(F.col("found") >= F.col("windows") * share)
+            .join(totals, "item_id")
+            .where(F.col("found") >= F.col("least"))
             .select("doc_id", "item_id", "found", "windows", "exact"))

@@ -103,6 +103,13 @@ def test_different_values_may_become_equal(spark):
     assert [(r.doc_id, r.exact) for r in found] == [(0, False)]
 
 
+def test_short_and_arithmetic_questions_are_found_as_they_are(spark):
+    short, numbers = "Who wrote the novel Moby Dick?", "Sort 4, 9, 2, 7, 1, 8, 3, 6 in ascending order."
+    texts = [f"{prose(1, 20)}. {short} {prose(2, 20)}", f"{prose(3, 20)} {numbers}", short, "", prose(4, 30),
+             short.replace("Moby Dick", "Jane Eyre"), numbers.replace("4, 9", "5, 9")]
+    assert leaks(spark, texts, [short, numbers, "", "?"]) == {(0, 0): True, (1, 1): True, (2, 0): True}
+
+
 def test_additive_model_learns_pairs():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(4000, 4))
