@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.checkpoints import scratch_path
+from ridelens.llm.byte_pairs import decode_ids, encode_texts
 from ridelens.llm.decontamination import find_leaks
 from ridelens.llm.mixing import mix_sources
 from ridelens.llm.near_duplicates import near_duplicates
@@ -21,6 +22,7 @@ from ridelens.llm.sharding import assign_shards
 from ridelens.llm.token_counts import count_tokens
 from ridelens.llm.token_files import read_token_files, write_token_files
 from ridelens.llm.toxicity import score_toxicity
+from ridelens.llm.whitening import fit_whitening
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +108,25 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity by a grammar learned from the labelled ones."""
     return score_toxicity(read_documents(spark, data_dir), read_labels(spark, data_dir))
+
+
+def document_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents as byte-level token ids, decode them again, and return digests of both."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    decoded = decode_ids(encode_texts(read_documents(spark, data_dir), ranks), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Project all embeddings on their 16 main components, each with variance 1."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    found = fit_whitening(vectors, "embedding", steps=64, most=16)
+    shares = F.array(*map(F.lit, found.explained.tolist())).cast("array<double>")
+    return (found.apply(vectors, "vec_id", "embedding")
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(found.n).cast("long").alias("n"),
+                    F.col("deviation").cast("long"), "whitened",
+                    F.element_at(shares, F.col("place") + 1).alias("explained"),
+                    F.lit(found.identity_error).alias("identity_error")))

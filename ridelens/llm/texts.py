@@ -94,13 +94,13 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WindowHashes:
-    """Hashes of windows of a byte array."""
+    """Hashes of windows of a byte array, or of whole numbers with a random constant for each in ``values``."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, values: np.ndarray = BYTE_VALUES):
         size = 1 << max(16, int(len(data)).bit_length())
         powers, self._inverse = _powers(size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * powers[:len(data)], out=self._sums[1:])
+        np.cumsum(values[data] * powers[:len(data)], out=self._sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The hash of bytes ``start`` to ``end`` (exclusive) for each pair."""
