@@ -15,77 +15,82 @@ from __future__ import annotations
 import base64
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.texts import text_pieces
+from ridelens.llm.texts import text_pieces, utf8
 
 #: The pattern whose matches are encoded one by one, as published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_SPLIT = regex.compile(SPLIT_PATTERN)
+
 #: White space as tiktoken has it. No match of the pattern goes on over the start of one of these words.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 #: Words whose ids a worker keeps, and the longest it keeps, in characters.
-KEPT_WORDS, KEPT_CHARS = 800_000, 48
+KEPT_WORDS, KEPT_CHARS = 200_000, 32
 
 #: Pairs of tokens for which a worker remembers how much of the second may follow the first.
-KEPT_PAIRS = 1 << 19
+KEPT_PAIRS = 1 << 18
+
+
+def read_ranks(ranks_file: bytes) -> dict[bytes, int]:
+    """The tokens of a vocabulary file and their ranks, which are their ids too."""
+    lines = map(bytes.split, ranks_file.splitlines())
+    return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
 class BytePairs:
     """The ids of any text under a vocabulary of ranked byte strings."""
 
-    def __init__(self, ranks_file: bytes, pattern: str = SPLIT_PATTERN):
-        lines = map(bytes.split, ranks_file.splitlines())
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
         if missing := [b for b in range(256) if bytes([b]) not in self.ranks]:
             raise ValueError(f"the vocabulary lacks the byte(s) {missing}")
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self._split = regex.compile(pattern)
-        self._words, self._parts = _KeptWords(self._encode_word), _KeptWords(self._encode_piece)
+        self._never = max(self.tokens) + 1
         self._sizes = {rank: len(token) for token, rank in self.ranks.items()}
         self._width = max(self._sizes.values())
         self._longest = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
             self._longest.add_word(token.decode("latin-1"), rank)
         self._longest.make_automaton()
+        self._words = _KeptWords(self._encode_word)
         self._longest_fit = lru_cache(KEPT_PAIRS)(self._longest_fit)
         self._start = lru_cache(None)(self._start)
         self._halves = lru_cache(None)(self._halves)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of a text, special strings in it read as ordinary text."""
-        return list(chain.from_iterable(map(self._words.__getitem__, _WORDS.findall(text))))
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        return np.frombuffer(b"".join(map(self._words.__getitem__, _WORDS.findall(text))), np.int32)
 
     def _pieces(self, word: str) -> list[str]:
         """The matches of the split pattern, letters and numbers being what tiktoken takes for them."""
         new = set() if word.isascii() else _recent_characters().intersection(word)
         if not new:
-            return self._split.findall(word)
+            return _SPLIT.findall(word)
         plain = word.translate({ord(c): _stand_in(c) for c in new})
-        return [word[m.start():m.end()] for m in self._split.finditer(plain)]
+        return [word[m.start():m.end()] for m in _SPLIT.finditer(plain)]
 
     def merge(self, text: bytes, down_to: int = 1) -> list[int]:
         """Ids by the definition: join the neighbours of lowest rank, the first of equals, until none join."""
         parts = [text[i:i + 1] for i in range(len(text))]
         while len(parts) > down_to:
-            ranks = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:])]
+            ranks = [self.ranks.get(a + b, self._never) for a, b in zip(parts, parts[1:])]
             at = ranks.index(min(ranks))
-            if ranks[at] == len(self.ranks):
+            if ranks[at] == self._never:
                 break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[part] for part in parts]
@@ -103,7 +108,7 @@ class BytePairs:
         """
         if len(self._halves(right)) > 2:
             return False
-        before = len(self.ranks)
+        before = self._never
         while left is not None:
             if self.ranks.get(self.tokens[left] + self.tokens[right], before) < before:
                 return False
@@ -123,49 +128,59 @@ class BytePairs:
             token = self._start(token)
         return token
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(map(self._parts.__getitem__, self._pieces(word))))
-
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
-        whole = self.ranks.get(piece.encode())
-        if whole is not None:
-            return (whole,)
-        text, width, sizes = piece.encode().decode("latin-1"), self._width, self._sizes
-        find, longest_fit = self._longest.iter_long, self._longest_fit
+    def _encode_word(self, word: str) -> bytes:
+        """The ids of a word as 32-bit integers."""
+        # A word of known letters, with or without a space before it, is a match of its own.
+        if not (word.isalpha() or word[0] == " " and word[1:].isalpha()):
+            pieces = self._pieces(word)
+            if len(pieces) > 1:
+                return b"".join(map(self._words.__getitem__, pieces))
+        return array("i", self._encode_piece(word.encode())).tobytes()
+
+    def _encode_piece(self, piece: bytes) -> list[int]:
+        if piece in self.ranks:
+            return [self.ranks[piece]]
+        text, width, sizes, start = piece.decode("latin-1"), self._width, self._sizes, self._start
+        longest, longest_fit = self._longest.iter_long, self._longest_fit
         taken: list[int | None] = [None]
         left_behind: set[int] = set()
-        at, token = 0, None
-        while at < len(text):
-            # Every byte is a token, so there is a longest one at each place.
-            token = longest_fit(taken[-1], next(find(text[at:at + width]))[1] if token is None else token)
+        # Every byte is a token, so there is a longest one at each place.
+        at, token = 0, next(longest(text[:width]))[1]
+        while True:
+            token = longest_fit(taken[-1], token)
             while token is not None and at + sizes[token] in left_behind:
-                token = longest_fit(taken[-1], self._start(token))
+                token = longest_fit(taken[-1], start(token))
             if token is None:
                 left_behind.add(at)
-                token = taken.pop()
-                at -= sizes[token]
-            else:
-                taken.append(token)
-                at += sizes[token]
-                token = None
-        return tuple(taken[1:])
+                last = taken.pop()
+                at -= sizes[last]
+                token = start(last)
+                continue
+            taken.append(token)
+            at += sizes[token]
+            if at == len(text):
+                return taken[1:]
+            token = next(longest(text[at:at + width]))[1]
 
     def _start(self, token: int) -> int | None:
         """The longest other token that ``token`` begins with."""
         text = self.tokens[token]
         return next((self.ranks[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.ranks), None)
 
+
 class _KeptWords(dict):
-    """Ids by word, found where missing; long words are not kept, and a full table starts anew."""
+    """Ids by word, found where missing. Long words are not kept; of the others, those used lately."""
 
     def __init__(self, encode):
         super().__init__()
         self._encode = encode
+        self._earlier: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self._encode(word)
+    def __missing__(self, word: str) -> bytes:
+        ids = self._earlier.get(word) or self._encode(word)
         if len(word) <= KEPT_CHARS:
             if len(self) >= KEPT_WORDS:
+                self._earlier = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -192,7 +207,15 @@ def _stand_in(character: str) -> str:
 
 @lru_cache(2)
 def _byte_pairs(ranks_file: bytes) -> BytePairs:
-    return BytePairs(ranks_file)
+    return BytePairs(read_ranks(ranks_file))
+
+
+@lru_cache(2)
+def _tokens(ranks_file: bytes) -> pa.Array:
+    """The byte string of each id, null where there is none."""
+    ranks = read_ranks(ranks_file)
+    tokens = dict(zip(ranks.values(), ranks, strict=True))
+    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.large_binary())
 
 
 def _shared(frame: DataFrame, ranks_path: str):
@@ -214,7 +237,7 @@ def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
         codec = _byte_pairs(file.value)
         for batch in batches:
             for piece in text_pieces(batch):
-                ids = [np.array(codec.encode(text or ""), np.int32) for text in piece.column("text").to_pylist()]
+                ids = [codec.encode(text.as_py() or "") for text in piece.column("text")]
                 bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 found = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), found], ["doc_id", "ids"])
@@ -224,14 +247,25 @@ def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Add ``decoded``, the bytes that ``ids`` stand for, to ``doc_id`` and ``ids``; null ids give none."""
+    """Add ``decoded``, the bytes that ``ids`` stand for, to ``doc_id`` and ``ids``; null ids give none.
+
+    An id that the vocabulary lacks raises an error.
+    """
     file = _shared(encoded, ranks_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _byte_pairs(file.value)
+        tokens = _tokens(file.value)
         for batch in batches:
-            found = [codec.decode(ids or []) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())],
-                                             ["doc_id", "ids", "decoded"])
+            ids = batch.column("ids")
+            spelt = tokens.take(ids.flatten())
+            if spelt.null_count:
+                raise ValueError("the vocabulary lacks some of the ids")
+            # The tokens lie one after the other, so a text's bytes run from its first token to the next text's.
+            data, starts = utf8(spelt)
+            sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+            bounds = starts[np.cumsum(np.concatenate([[0], sizes]))]
+            decoded = pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoded.cast(pa.binary())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
