@@ -9,10 +9,11 @@ single left join, so the join never multiplies cohort rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ridelens.functions import rules
 from ridelens.functions.times import DEFAULT_TZ, in_date_window, local_date
@@ -145,6 +146,25 @@ def skew_safe_join(big: DataFrame, small: DataFrame, key: str, salts: int = 64,
     return b.drop("__hot").join(s_.drop("__hot"), [key, "__salt"]).drop("__salt")
 
 
+def numbered(df: DataFrame, groups: Sequence[str], key: str, number: str = "number", parts: int = 64) -> DataFrame:
+    """Number the rows of each group from 1, in an order that ``key`` (unique in its group) alone decides.
+
+    Each group is dealt to ``parts`` parts by the key's hash. Rows are numbered
+    within their part, and go on from the parts before, so a group with a
+    third of all rows is shared by many tasks.
+    """
+    dealt = df.withColumn("__part", F.pmod(F.xxhash64(key), F.lit(parts)))
+    sizes = dealt.groupBy(*groups, "__part").agg(F.count(F.lit(1)).alias("__n"))
+    before = F.sum("__n").over(Window.partitionBy(*groups).orderBy("__part")) - F.col("__n")
+    starts = sizes.select(*[F.col(g).alias(f"__{g}") for g in groups], F.col("__part").alias("__p"),
+                          before.alias("__before"))
+    within = dealt.withColumn(number, F.row_number().over(Window.partitionBy(*groups, "__part").orderBy(key)))
+    same = F.col("__part") == F.col("__p")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"__{g}"))
+    return within.join(starts, same).select(*df.columns, (F.col(number) + F.col("__before")).alias(number))
+
+
 def top_value_struct(count: Column, value: Column) -> Column:
     """Sort key for "highest count, ties to the lowest value, null value last".
 

@@ -18,7 +18,9 @@ from ridelens.operators import (
     approx,
     campaigns,
     demographics,
+    habits,
     identity,
+    phone_repair,
     propensity,
     referral_graph,
     referral_screen,
@@ -37,6 +39,7 @@ from ridelens.functions.times import local_midnight_ms
 from ridelens.plans import ingest, profile
 from ridelens.sources.audit import USER_TABLES, source_audit as audit_tables
 from ridelens.sources.tables import Tables, read_table, table_files
+from ridelens.streaming import coupon_uses, lapse_alerts
 from ridelens.streaming import jobs as streams
 
 
@@ -403,6 +406,17 @@ def signups_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.signups_daily_stream(spark, table_files(data_dir, "user_accounts"), scratch_path(spark, "signups_daily"))
 
 
+def coupon_use_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream coupon issues and bookings, so that campaigns see at once who used their codes."""
+    return coupon_uses.coupon_use_stream(spark, table_files(data_dir, "coupon_issues"), table_files(data_dir, "bookings"),
+                                         scratch_path(spark, "coupon_uses"))
+
+
+def lapse_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the bookings and raise an alert for every rider who stays away for 60 days."""
+    return lapse_alerts.lapse_alerts_stream(spark, table_files(data_dir, "bookings"), scratch_path(spark, "lapse_alerts"))
+
+
 def promoter_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promoter likelihood of every live user, trained on survey answers (as of 2025-01-01)."""
     t = Tables(spark, data_dir)
@@ -460,3 +474,20 @@ def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, repeats and unknown users of every table that names users."""
     t = Tables(spark, data_dir)
     return audit_tables({name: getattr(t, name) for name in USER_TABLES}, t.user_accounts)
+
+
+def riding_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of weeks with a ride per rider, to reward loyal commuters."""
+    return habits.riding_streaks(Tables(spark, data_dir).bookings)
+
+
+def time_to_first_ride_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast users of each channel take their first ride, those who have not yet included."""
+    t = Tables(spark, data_dir)
+    return habits.time_to_first_ride_curve(t.user_accounts, t.bookings)
+
+
+def phone_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that mistyped phones in campaign lists may have meant."""
+    t = Tables(spark, data_dir)
+    return phone_repair.phone_near_matches(t.cohort_members, t.user_accounts)

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ridelens.functions import rules
 from ridelens.functions.times import DEFAULT_TZ, local_date, local_hour
 from ridelens.sources.schemas import BOOKINGS, TRIP_RATINGS, USER_ACCOUNTS, USER_DEVICES
-from ridelens.streaming.sinks import ChangelogSink, read_latest, run_to_end
+from ridelens.streaming.sinks import ChangelogSink, compact, read_latest, read_log, run_to_end
 
 
 def _read(spark: SparkSession, source: str, schema: StructType, max_files: int | None) -> DataFrame:
@@ -61,6 +61,9 @@ def route_daily_rides_stream(spark: SparkSession, source: str, work_dir: str, tz
     return read_latest(spark, f"{work_dir}/table", ["route_id", "day"], schema)
 
 
+_RIDE_TOTALS = StructType.fromDDL("user_id long, total_rides long, last_booked_time long")
+
+
 def user_ride_totals_stream(spark: SparkSession, source: str, work_dir: str,
                             max_files: int | None = None) -> DataFrame:
     """Per user: lifetime counted rides and latest booking time, upserted per micro-batch."""
@@ -72,9 +75,16 @@ def user_ride_totals_stream(spark: SparkSession, source: str, work_dir: str,
         F.count(F.lit(1)).alias("total_rides"), F.max("created_time").alias("last_booked_time"))
     writer = totals.writeStream.outputMode("update").foreachBatch(ChangelogSink(f"{work_dir}/table"))
     run_to_end(writer, f"{work_dir}/checkpoint")
-    schema = StructType([StructField("user_id", LongType()), StructField("total_rides", LongType()),
-                         StructField("last_booked_time", LongType())])
-    return read_latest(spark, f"{work_dir}/table", ["user_id"], schema)
+    return read_latest(spark, f"{work_dir}/table", ["user_id"], _RIDE_TOTALS)
+
+
+def compact_ride_totals(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Compact the table that ``user_ride_totals_stream`` keeps in ``work_dir``, and return its rows.
+
+    The stream goes on from its own checkpoint and may run in the meantime.
+    """
+    compact(spark, f"{work_dir}/table", ["user_id"], _RIDE_TOTALS)
+    return read_latest(spark, f"{work_dir}/table", ["user_id"], _RIDE_TOTALS)
 
 
 def csat_stream(spark: SparkSession, source: str, work_dir: str, max_files: int | None = None) -> DataFrame:
@@ -91,35 +101,37 @@ def csat_stream(spark: SparkSession, source: str, work_dir: str, max_files: int
 _DEVICE_OUT = StructType([StructField("user_id", LongType()), StructField("user_devices_user_id", StringType())])
 
 
+_DEVICE_PAIRS = StructType.fromDDL("user_id long, device_id string, first_seen long")
+
+
 class _DeviceListUpserter:
     """``foreachBatch`` writer for the device-list stream.
 
     The streaming aggregate keeps each (user, device) pair's earliest live
     registration in the state store and emits the pairs a micro-batch
-    changed. This writer appends them to a pair changelog partitioned by a
-    hash bucket of the user, then rebuilds the lists of just the changed
-    users from the buckets they fall in (all batches up to this one, so a
-    replayed batch rebuilds the same rows) and appends those user rows to
-    the result changelog.
+    changed. This writer appends them to a changelog of pairs, then rebuilds
+    the lists of just the changed users from it (all batches up to this one,
+    so a replayed batch rebuilds the same rows) and appends those rows to the
+    result. Every ``compact_every`` batches what earlier ones wrote is
+    compacted, so a batch reads one stored row per pair and the few batches since.
     """
 
-    buckets = 64
-    schema = "user_id long, device_id string, first_seen long, batch_id long, bucket int"
+    compact_every = 20
 
     def __init__(self, work_dir: str):
         self.pairs = f"{work_dir}/pairs"
         self.users = f"{work_dir}/table"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        bucketed = batch.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int"))
-        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.pairs}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        if batch_id and batch_id % self.compact_every == 0:
+            compact(spark, self.pairs, ["user_id", "device_id"], _DEVICE_PAIRS, through=batch_id - 1)
+            compact(spark, self.users, ["user_id"], _DEVICE_OUT, through=batch_id - 1)
         # The batch is evaluated once; all else reads what was written.
-        log = batch.sparkSession.read.schema(self.schema).parquet(self.pairs)
-        written = log.where(F.col("batch_id") == batch_id)
-        touched = [r[0] for r in written.select("bucket").distinct().collect()]
-        changed = written.select("user_id").distinct()
-        pairs = (log.where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(touched))
-                 .join(changed, "user_id", "left_semi")
+        batch.write.mode("overwrite").parquet(f"{self.pairs}/batch_id={batch_id}")
+        changed = spark.read.schema(_DEVICE_PAIRS).parquet(f"{self.pairs}/batch_id={batch_id}").select("user_id")
+        pairs = (read_log(spark, self.pairs, _DEVICE_PAIRS, batch_id)
+                 .join(changed.distinct(), "user_id", "left_semi")
                  .groupBy("user_id", "device_id").agg(F.min("first_seen").alias("t")))
         lists = pairs.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("t", "device_id"))).alias("d"))
         lists.select("user_id", F.array_join(F.col("d.device_id"), ",").alias("user_devices_user_id")) \
