@@ -18,11 +18,13 @@ from ridelens.operators import (
     approx,
     campaigns,
     demographics,
+    experiments,
     habits,
     identity,
     phone_repair,
     propensity,
     referral_graph,
+    referral_network,
     referral_screen,
     referrals,
     relational,
@@ -491,3 +493,20 @@ def phone_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that mistyped phones in campaign lists may have meant."""
     t = Tables(spark, data_dir)
     return phone_repair.phone_near_matches(t.cohort_members, t.user_accounts)
+
+
+def referral_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's weight in the referral network, to choose ambassadors."""
+    return referral_network.referral_influence(Tables(spark, data_dir).user_accounts)
+
+
+def referral_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Threes of accounts that refer each other and share phones or devices, a sign of invented referees."""
+    t = Tables(spark, data_dir)
+    return referral_network.referral_rings(t.user_accounts, t.user_devices)
+
+
+def coupon_control_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who received a coupon next to similar ones who did not, to see whether it brought rides."""
+    t = Tables(spark, data_dir)
+    return experiments.coupon_control_group(t.coupon_issues, t.user_accounts, t.bookings)

@@ -12,8 +12,8 @@ from ridelens.streaming.sinks import ChangelogSink, read_latest, run_to_end
 
 DAY_MS = 86_400_000
 
-COUPON_USES = StructType.fromDDL(
-    "booking_id long, user_id long, coupon_key string, created_time long, issue_id long, issued_time long")
+COUPON_USES = (StructType().add("booking_id", "long").add("user_id", "long").add("coupon_key", "string")
+               .add("created_time", "long").add("issue_id", "long").add("issued_time", "long"))
 
 #: The issue that counts for a booking, whichever batch it came in.
 LATEST_ISSUE = ("issued_time", "issue_id")

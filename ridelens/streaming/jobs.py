@@ -61,7 +61,7 @@ def route_daily_rides_stream(spark: SparkSession, source: str, work_dir: str, tz
     return read_latest(spark, f"{work_dir}/table", ["route_id", "day"], schema)
 
 
-_RIDE_TOTALS = StructType.fromDDL("user_id long, total_rides long, last_booked_time long")
+_RIDE_TOTALS = StructType().add("user_id", "long").add("total_rides", "long").add("last_booked_time", "long")
 
 
 def user_ride_totals_stream(spark: SparkSession, source: str, work_dir: str,
@@ -101,7 +101,7 @@ def csat_stream(spark: SparkSession, source: str, work_dir: str, max_files: int
 _DEVICE_OUT = StructType([StructField("user_id", LongType()), StructField("user_devices_user_id", StringType())])
 
 
-_DEVICE_PAIRS = StructType.fromDDL("user_id long, device_id string, first_seen long")
+_DEVICE_PAIRS = StructType().add("user_id", "long").add("device_id", "string").add("first_seen", "long")
 
 
 class _DeviceListUpserter:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from ridelens.functions import rules
 from ridelens.sources.schemas import BOOKINGS
@@ -20,9 +20,11 @@ from ridelens.streaming.sinks import compact, read_latest, run_to_end
 
 DAY_MS = 86_400_000
 
-SPELLS = StructType.fromDDL("user_id long, spells array<struct<start: long, end: long>>")
-ALERTS = StructType.fromDDL("user_id long, last_booked_time long, alert_time long, holds boolean")
-CLOCK = StructType.fromDDL("stream string, now long")
+SPELLS = StructType().add("user_id", "long").add(
+    "spells", ArrayType(StructType().add("start", "long").add("end", "long")))
+ALERTS = (StructType().add("user_id", "long").add("last_booked_time", "long").add("alert_time", "long")
+          .add("holds", "boolean"))
+CLOCK = StructType().add("stream", "string").add("now", "long")
 
 
 def join_spells(spells: DataFrame, gap: int) -> DataFrame:

@@ -6,7 +6,9 @@ from ridelens.operators import (
     accounts,
     campaigns,
     demographics,
+    habits,
     identity,
+    phone_repair,
     referral_screen,
     referrals,
     relational,
@@ -16,9 +18,10 @@ from ridelens.operators import (
     satisfaction,
     timetable,
 )
-from ridelens.operators import referral_graph
+from ridelens.operators import referral_graph, referral_network
 from ridelens.plans import ingest, jobs, profile
 from ridelens.sources import audit
+from ridelens.streaming import coupon_uses, lapse_alerts
 from ridelens.streaming import jobs as streams
 from tests.compare import assert_same
 
@@ -30,6 +33,12 @@ ADDED = [
     (jobs.route_trip_occupancy, timetable.ROUTE_TRIP_OCCUPANCY_SQL),
     (jobs.nps_response_features, response_history.NPS_RESPONSE_FEATURES_SQL),
     (jobs.source_audit, audit.SOURCE_AUDIT_SQL),
+    (jobs.riding_streaks, habits.RIDING_STREAKS_SQL),
+    (jobs.time_to_first_ride_curve, habits.TIME_TO_FIRST_RIDE_CURVE_SQL),
+    (jobs.phone_near_matches, phone_repair.PHONE_NEAR_MATCHES_SQL),
+    (jobs.referral_rings, referral_network.REFERRAL_RINGS_SQL),
+    (jobs.coupon_use_stream, coupon_uses.COUPON_USE_STREAM_SQL),
+    (jobs.lapse_alerts_stream, lapse_alerts.LAPSE_ALERTS_STREAM_SQL),
 ]
 
 CASES = [
@@ -112,7 +121,7 @@ def test_ranked_job_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001).orderBy("rank"), sql, sf001, ordered=True)
 
 
-ODD = CASES[:19] + [(jobs.cohort_profile, profile.COHORT_PROFILE_SQL)]
+ODD = CASES[:25] + [(jobs.cohort_profile, profile.COHORT_PROFILE_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", ODD, ids=[c[0].__name__ for c in ODD])
