@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.checkpoints import cut_lineage
-from ridelens.llm.texts import mix
+from ridelens.llm.texts import mix, row_windows
 
 #: Units of measure and currency that a variant of a question may exchange.
 UNITS = (
@@ -33,53 +33,73 @@ UNITS = (
 #: Marks after which a capital letter says nothing.
 _STARTS = frozenset(".!?:\n\"“”")
 
-_TOKENS = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+|[.!?:\n\"“”]")
+# Words of Latin letters come first because they are found faster.
+_TOKENS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^\W\d_])|[^\W\d_]+|[.!?:\n\"“”]|\d+(?:[.,]\d+)*")
 _UNITS = frozenset(UNITS)
 
 #: Kinds of words: plain ones, the three placeholders, and capitalised words that begin a sentence.
 PLAIN, NUMBER, UNIT, NAME, START = range(5)
 
 
-def template(text: str) -> tuple[list[str], np.ndarray]:
-    """The words of a text, lower-cased, and their kinds.
+#: What a token is by itself, in the low bits of its number: none of these, a mark, a number, a unit, capitalised.
+_MARK, _DIGITS, _MEASURE, _CAPITAL = 1, 2, 4, 8
+_TRAITS = np.uint64(15)
 
-    A unit counts after a number only. A name is a capitalised word that does
-    not begin a sentence and is not in capitals throughout. One that begins a
-    sentence may be a name or not.
-    """
-    tokens = _TOKENS.findall(text)
-    kinds = bytearray(len(tokens))
-    mark = 9
-    for i in [i for i, token in enumerate(tokens) if not token.islower()]:
-        token = tokens[i]
+
+class _Tokens(dict):
+    """The place of each token in ``numbers``, which has a hash of it in lower case with its traits in the low bits."""
+
+    most = 500_000
+
+    def __init__(self):
+        super().__init__()
+        self.numbers = np.zeros(self.most, np.uint64)
+
+    def look_up(self, tokens: list[str]) -> np.ndarray:
+        if len(self) > self.most:
+            self.clear()
+        return self.numbers[np.fromiter(map(self.__getitem__, tokens), np.int32, len(tokens))]
+
+    def __missing__(self, token: str) -> int:
+        lower = token.lower()
+        data = lower.encode()
+        value = int.from_bytes(data[:8].ljust(8, b"\0"), "little")
+        for start in range(8, len(data), 8):
+            value = (value * 0xD6E8FEB86659FD93 + int.from_bytes(data[start:start + 8], "little")) % (1 << 64)
         if token in _STARTS:
-            kinds[i] = mark
+            traits = _MARK
         elif token[0].isdigit():
-            kinds[i] = NUMBER
-            if i + 1 < len(tokens) and tokens[i + 1].lower() in _UNITS:
-                kinds[i + 1] = UNIT
+            traits = _DIGITS
         else:
-            tokens[i] = lower = token.lower()
-            if lower != token and len(token) > 1 and token[1:] == lower[1:]:
-                kinds[i] = kinds[i] or (NAME if i and kinds[i - 1] != mark else START)
-    kinds = np.frombuffer(kinds, np.uint8)
-    return [token for token in tokens if token not in _STARTS], kinds[kinds != mark]
+            capitalised = lower != token and len(token) > 1 and token[1:] == lower[1:]
+            traits = _MEASURE * (lower in _UNITS) | _CAPITAL * capitalised
+        place = self[token] = len(self)
+        if place == len(self.numbers):
+            self.numbers = np.concatenate([self.numbers, np.zeros_like(self.numbers)])
+        self.numbers[place] = value
+        self.numbers[place] = mix(self.numbers[place:place + 1])[0] & ~_TRAITS | np.uint64(traits)
+        return place
 
 
-_HASHES: dict[str, int] = {}
+_KNOWN = _Tokens()
 
 
-def _hashes(words: list[str]) -> np.ndarray:
-    """A hash per word."""
-    known = _HASHES
-    if len(known) > 500_000:
-        known.clear()
-    for word in set(words).difference(known):
-        value = int.from_bytes(word.encode()[:8].ljust(8, b"\0"), "little")
-        for start in range(8, len(word.encode()), 8):
-            value = (value * 0xD6E8FEB86659FD93 + int.from_bytes(word.encode()[start:start + 8], "little")) % (1 << 64)
-        known[word] = value
-    return mix(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
+def template(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens of a text, and for its words where they stand among these, their hashes and their kinds.
+
+    A unit counts after a number only. A name is a capitalised word that does
+    not begin a sentence and is not in capitals throughout. One that begins a
+    sentence may be a name or not.
+    """
+    tokens = _TOKENS.findall(text)
+    numbers = _KNOWN.look_up(tokens)
+    traits = (numbers & _TRAITS).astype(np.uint8)
+    before = np.concatenate([[_MARK], traits[:-1]])[:len(tokens)]
+    kinds = np.where(traits & _CAPITAL, np.where(before & _MARK, START, NAME), PLAIN)
+    kinds = np.where((traits & _MEASURE > 0) & (before & _DIGITS > 0), UNIT, kinds)
+    kinds[traits & _DIGITS > 0] = NUMBER
+    places = np.flatnonzero(traits & _MARK == 0)
+    return tokens, places, numbers[places] & ~_TRAITS, kinds[places].astype(np.uint8)
 
 
 def readings(kinds: np.ndarray) -> np.ndarray:
@@ -93,11 +113,7 @@ def readings(kinds: np.ndarray) -> np.ndarray:
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """The hash of each window of ``size`` words, given the words' hashes along the last axis."""
-    count = max(0, hashes.shape[-1] - size + 1)
-    total = np.full((*hashes.shape[:-1], count), size, np.uint64)
-    for place in range(size):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[..., place:place + count]
-    return mix(total)
+    return mix(row_windows(hashes, size) + np.uint64(size))
 
 
 def lookup(known: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
@@ -134,8 +150,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, window: int = 8, s
     values; an item of a word or two is thus in very many documents.
 
     Returns a row per pair: ``doc_id``, ``item_id``, ``found`` and ``windows``
-    (matched and all windows of the item) and ``exact``, whether the matched
-    windows also agree in all values. Repeated rows count once; rows with null
+    (matched and all windows of the item), ``exact``, whether the matched
+    windows also agree in all values, and ``words``, the length of a window:
+    for an item shorter than ``window``, its own. Repeated rows count once; rows with null
     ids or texts match nothing.
 
     The hashes of benchmark windows go to every executor, at most
@@ -152,12 +169,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, window: int = 8, s
         for batch in batches:
             out = []
             for row_id, text in zip(batch.column(ids).to_pylist(), batch.column("text").to_pylist(), strict=True):
-                words, kinds = template(text)
-                if not words:
+                tokens, places, plain_hashes, kinds = template(text)
+                if not len(places):
                     continue
                 ways = readings(kinds)
-                hashes = np.where(ways > 0, ways, _hashes(words))
-                for size in sizes if found_in else [min(window, len(words))]:
+                hashes = np.where(ways > 0, ways, plain_hashes)
+                for size in sizes if found_in else [min(window, len(places))]:
                     # Strings of fewer words are only looked for as they are.
                     keys, literal = windows(hashes if size == window else hashes[:1], size), False
                     if found_in:
@@ -172,8 +189,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, window: int = 8, s
                     hit[1:] &= keys[1:] != keys[:-1]
                     for way, i in np.argwhere(hit).tolist():
                         plain, key, name = keys[[0, way, 0 if literal or size < window else 1], i].view(np.int64).tolist()
+                        words = [tokens[place].lower() for place in places[i:i + size].tolist()]
                         out.append({ids: row_id, "window": name, "key": key, "plain": plain, "size": size,
-                                    "slots": slot_pattern(words[i:i + size], ways[way, i:i + size]), "literal": literal})
+                                    "slots": slot_pattern(words, ways[way, i:i + size]), "literal": literal})
             yield pa.RecordBatch.from_pylist(out, schema)
 
     def cut_windows(table: DataFrame, ids: str, known=None, sizes=()) -> DataFrame:
@@ -182,7 +200,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, window: int = 8, s
                                f"{ids} long, window long, key long, slots string, plain long, size int, literal boolean")
 
     items = cut_lineage(cut_windows(benchmark, "item_id").distinct())
-    totals = (items.groupBy("item_id").agg(F.countDistinct("window").alias("windows"), F.every("literal").alias("whole"))
+    totals = (items.groupBy("item_id").agg(F.countDistinct("window").alias("windows"), F.every("literal").alias("whole"),
+                                            F.max("size").alias("words"))
               .withColumn("least", F.col("windows") * F.when(F.col("whole"), 1.0).otherwise(share)))
     sizes = sorted(row["size"] for row in items.select("size").distinct().collect())
     passes = max(1, -(-items.count() // benchmark_block))
@@ -201,4 +220,4 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, window: int = 8, s
             .groupBy("doc_id", "item_id").agg(F.count("*").alias("found"), F.min("same").alias("exact"))
             .join(totals, "item_id")
             .where(F.col("found") >= F.col("least"))
-            .select("doc_id", "item_id", "found", "windows", "exact"))
+            .select("doc_id", "item_id", "found", "windows", "exact", "words"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ridelens.checkpoints import scratch_path
 from ridelens.llm.byte_pairs import decode_ids, encode_texts
 from ridelens.llm.decontamination import find_leaks
-from ridelens.llm.mixing import mix_sources
+from ridelens.llm.mixing import mix_sources, take_mix
 from ridelens.llm.near_duplicates import near_duplicates
 from ridelens.llm.quality import score_quality
 from ridelens.llm.repeated_passages import remove_repeated
@@ -74,14 +74,19 @@ def source_weights(documents: DataFrame) -> DataFrame:
             .select("source", F.element_at(weights, (place % 3 + 1).cast("int")).alias("weight")))
 
 
-def mix_of(documents: DataFrame) -> DataFrame:
-    """Mix the documents' sources to their weights, half as large again as all documents."""
-    return mix_sources(documents, source_weights(documents), count_words(), share=1.5, most=2.0)
+#: The mix is half as large again as all documents, and no source more than twice its size.
+MIX = {"share": 1.5, "most": 2.0}
+
+
+def mixed(documents: DataFrame) -> DataFrame:
+    """The documents of the training mix, each as often as it is taken."""
+    return take_mix(documents, source_weights(documents), count_words(), **MIX)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide how often a training mix takes each document."""
-    return (mix_of(read_documents(spark, data_dir))
+    documents = read_documents(spark, data_dir)
+    return (mix_sources(documents, source_weights(documents), count_words(), **MIX)
             .select("doc_id", "size", "source_size", "target", "taken", "source", "copies"))
 
 

@@ -73,28 +73,17 @@ def _thresholds(documents: DataFrame, sources: DataFrame) -> DataFrame:
     return place.select("source", "threshold")
 
 
-def mix_sources(documents: DataFrame, weights: DataFrame, size: Column, *,
-                share: float = 1.0, most: float = 2.0, seed: int = 0) -> DataFrame:
-    """Decide how often a training mix takes each document.
+def _hash(seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 64 - HASH_BITS)
 
-    ``documents`` needs ``doc_id``, ``text`` and ``source``; ``weights`` has
-    ``source`` and a positive ``weight``, a null source standing for documents
-    without one. Documents whose source has no weight are not taken. The mix
-    holds ``share`` times the summed ``size`` of all documents, and a source
-    at most ``most`` times its own.
 
-    Returns a row per document: ``doc_id``, ``source``, ``size``,
-    ``source_size``, ``target``, ``copies`` (how often it is taken) and
-    ``taken``, copies times size. A source's taken sizes differ from its target by less
-    than its largest document. Rows that repeat both id and text are taken
-    alike. A null or empty text has size 0 and is taken as its hash falls.
-    Equal input and ``seed`` give equal results.
-    """
+def _plan(documents: DataFrame, weights: DataFrame, size: Column, share: float, most: float,
+          seed: int) -> tuple[DataFrame, DataFrame]:
+    """Sizes and hashes of all documents, and per source (``at``) what is taken: both as written tables."""
     spark = documents.sparkSession
-    hashed = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 64 - HASH_BITS)
     path = scratch_path(spark, "mix")
     documents.select("doc_id", "source", F.coalesce(size, F.lit(0)).cast("long").alias("size"),
-                     hashed.alias("hash")).write.parquet(f"{path}/sizes")
+                     _hash(seed).alias("hash")).write.parquet(f"{path}/sizes")
     sizes = spark.read.parquet(f"{path}/sizes")
 
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -111,7 +100,41 @@ def mix_sources(documents: DataFrame, weights: DataFrame, size: Column, *,
     (targets.join(thresholds.withColumnRenamed("source", "at"), F.col("source").eqNullSafe(F.col("at")))
      .select(F.col("source").alias("at"), "source_size", "target", "whole", "threshold")
      .write.parquet(f"{path}/thresholds"))
+    return sizes, spark.read.parquet(f"{path}/thresholds")
+
+
+def mix_sources(documents: DataFrame, weights: DataFrame, size: Column, *,
+                share: float = 1.0, most: float = 2.0, seed: int = 0) -> DataFrame:
+    """Decide how often a training mix takes each document.
+
+    ``documents`` needs ``doc_id``, ``text`` and ``source``; ``weights`` has
+    ``source`` and a positive ``weight``, a null source standing for documents
+    without one. Documents whose source has no weight are not taken. The mix
+    holds ``share`` times the summed ``size`` of all documents, and a source
+    at most ``most`` times its own.
+
+    Returns a row per document: ``doc_id``, ``source``, ``size``,
+    ``source_size``, ``target``, ``copies`` (how often it is taken) and
+    ``taken``, copies times size. A source's taken sizes differ from its target by less
+    than its largest document. Rows that repeat both id and text are taken
+    alike. A null or empty text has size 0 and is taken as its hash falls.
+    Equal input and ``seed`` give equal results.
+    """
+    sizes, thresholds = _plan(documents, weights, size, share, most, seed)
     copies = F.col("whole") + (F.col("hash") < F.col("threshold")).cast("int")
-    return (sizes.join(spark.read.parquet(f"{path}/thresholds"), F.col("source").eqNullSafe(F.col("at")))
+    return (sizes.join(thresholds, F.col("source").eqNullSafe(F.col("at")))
             .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
                     (copies * F.col("size")).alias("taken")))
+
+
+def take_mix(documents: DataFrame, weights: DataFrame, size: Column, *,
+             share: float = 1.0, most: float = 2.0, seed: int = 0) -> DataFrame:
+    """The documents of the mix that :func:`mix_sources` decides on, each as often as it is taken.
+
+    Each row is judged by itself, so rows may repeat or lack their id.
+    """
+    _, thresholds = _plan(documents, weights, size, share, most, seed)
+    rules = thresholds.select(F.struct("at", "whole", "threshold").alias("__rule"))
+    copies = F.col("__rule.whole") + (_hash(seed) < F.col("__rule.threshold")).cast("int")
+    return (documents.join(rules, F.col("source").eqNullSafe(F.col("__rule.at"))).where(copies > 0)
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), copies))).select(*documents.columns))

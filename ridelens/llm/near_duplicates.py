@@ -151,6 +151,10 @@ def _linked(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, similar
 def _compare(group: pa.Table, similarity: float) -> Iterator[dict]:
     """Links of one group: ``group`` has columns ``rep``, ``own``, ``bands``, ``band`` and ``shingles``."""
     reps = group.column("rep").to_numpy()
+    if (reps[1:] == reps[:-1]).any():
+        # Rows come sorted by document; one that the table repeats counts once.
+        group = group.filter(pa.array(np.concatenate([[True], reps[1:] != reps[:-1]])))
+        reps = group.column("rep").to_numpy()
     sides = group.column("side").to_numpy()
     sets = [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
     every = np.arange(len(reps))

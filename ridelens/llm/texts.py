@@ -110,3 +110,13 @@ class WindowHashes:
         """The hash of every window of ``length`` bytes."""
         count = max(0, len(self._sums) - length)
         return (self._sums[length:] - self._sums[:count]) * self._inverse[:count]
+
+
+def row_windows(rows: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` numbers in a row, for rows of 64-bit numbers along the last axis."""
+    count = rows.shape[-1]
+    powers, inverse = _powers(1 << max(16, count.bit_length()))
+    sums = np.zeros((*rows.shape[:-1], count + 1), np.uint64)
+    np.cumsum(rows * powers[:count], axis=-1, out=sums[..., 1:])
+    places = max(0, count - length + 1)
+    return (sums[..., length:] - sums[..., :places]) * inverse[:places]

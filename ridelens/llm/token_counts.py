@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from ridelens.llm.texts import text_pieces, utf8
 
-#: Words whose counts a worker keeps; beyond that it starts anew.
-KEPT_WORDS = 1_000_000
+#: Words whose counts a worker keeps, beyond that it starts anew, and the longest it keeps, in characters.
+KEPT_WORDS, KEPT_CHARS = 1_000_000, 64
 
 #: Words that begin with the same so many characters share that part of their tables.
 HEAD_CHARS = 8
@@ -101,7 +101,9 @@ class PrefixCounts:
                 self._words.clear()
                 self._apart.clear()
                 self._heads.clear()
-            count = self._words[word] = self.word_table(word)[-1]
+            count = self.word_table(word)[-1]
+            if len(word) <= KEPT_CHARS:
+                self._words[word] = count
         return count
 
     def count(self, text: str) -> int:

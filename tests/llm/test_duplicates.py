@@ -46,6 +46,13 @@ def test_a_group_larger_than_a_block_keeps_all_links(spark):
     assert {(r.class_id, r.n_links) for r in found} == {(0, 599)}
 
 
+def test_repeated_rows_count_once(spark):
+    words = prose(5, 90).split()
+    rows = [(5, " ".join(words)), (5, " ".join(words)), (6, " ".join([*words, "end"])), (7, " ".join(words))]
+    found = sorted(tuple(r) for r in near_duplicates(documents(spark, rows)).collect())
+    assert found == [(5, 5, 1), (5, 5, 1), (6, 5, 1), (7, 5, 1)]
+
+
 def test_near_duplicates_on_odd_rows(spark):
     found = Counter(tuple(r) for r in near_duplicates(documents(spark, ODD, extra=True)).collect())
     assert found == Counter({(1, 1, 0): 1, (2, 2, 0): 1, (3, 3, 0): 1, (4, 4, 0): 1, (5, 5, 0): 2, (6, 6, 0): 1,

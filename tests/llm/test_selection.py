@@ -65,6 +65,34 @@ def test_pipeline_takes_as_much_as_the_mix_asks_for(spark):
     assert taken == {"a": 600, "b": pytest.approx(500, abs=1), "c": pytest.approx(250, abs=1)}
 
 
+def rows_of(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_pipeline_stages_on_odd_rows(spark, tmp_path):
+    twice, other = prose(20, 40), prose(21, 40)
+    # Rows that repeat, ids that stand on two texts or are missing, and a benchmark item of one word.
+    texts = [(1, twice), (1, twice), (1, other), (2, twice), (None, prose(22, 30)), (None, prose(22, 30)), (None, None),
+             (None, prose(23, 30)), (3, None), (4, ""), (5, "Yes")]
+    table = documents(spark, texts, extra=True)
+    spark.createDataFrame([(1, "Yes"), (2, other), (None, None)], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    single = corpus_pipeline.drop_near_duplicates(spark, table, str(tmp_path))
+    assert single.columns == table.columns
+    kept = [t for _, t, *_ in rows_of(single)]
+    assert sorted(map(str, kept)) == sorted(map(str, [twice, other, prose(22, 30), prose(23, 30), None, None, "", "Yes"]))
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, table, str(tmp_path))
+    assert {"Yes", None, ""} < {r.text for r in clean.collect()} and clean.where(F.col("text") == other).count() == 0
+    mix = mix_sources(table, jobs.source_weights(table), jobs.count_words(), **jobs.MIX)
+    mixed = corpus_pipeline.mix_to_weights(spark, table, str(tmp_path))
+    assert mixed.columns == table.columns and mixed.count() == mix.agg(F.sum("copies")).first()[0]
+    for table in (table, documents(spark, [])):
+        for _, stage in corpus_pipeline.STAGES:
+            result = stage(spark, table, str(tmp_path))
+            assert result.count() <= 2 * table.count()
+
+
 def test_reparameterised_questions_are_found(spark):
     question = "Yesterday Maria sold 12 apples and Maria kept 12 pears for 3 dollars each in the old market hall."
     variant = question.replace("Maria", "Jonas").replace("12", "45").replace("3 dollars", "7 euros")
