@@ -41,43 +41,47 @@ _UNITS = frozenset(UNITS)
 PLAIN, NUMBER, UNIT, NAME, START = range(5)
 
 
-#: What a token is by itself, in the low bits of its number: none of these, a mark, a number, a unit, capitalised.
+#: What a token is by itself: a mark, a number, a unit, capitalised.
 _MARK, _DIGITS, _MEASURE, _CAPITAL = 1, 2, 4, 8
-_TRAITS = np.uint64(15)
 
 
 class _Tokens(dict):
-    """The place of each token in ``numbers``, which has a hash of it in lower case with its traits in the low bits."""
+    """The place of each token in ``numbers``, which tell its letters in lower case, and in ``traits``."""
 
     most = 500_000
 
     def __init__(self):
         super().__init__()
-        self.numbers = np.zeros(self.most, np.uint64)
+        self.numbers, self.traits = np.zeros(self.most, np.uint64), np.zeros(self.most, np.uint8)
 
-    def look_up(self, tokens: list[str]) -> np.ndarray:
+    def look_up(self, tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A hash and the traits of each token."""
         if len(self) > self.most:
             self.clear()
-        return self.numbers[np.fromiter(map(self.__getitem__, tokens), np.int32, len(tokens))]
+        # New tokens may make the tables longer, so these are read afterwards.
+        places = np.fromiter(map(self.__getitem__, tokens), np.int32, len(tokens))
+        return mix(self.numbers[places]), self.traits[places]
 
     def __missing__(self, token: str) -> int:
         lower = token.lower()
         data = lower.encode()
-        value = int.from_bytes(data[:8].ljust(8, b"\0"), "little")
+        value = int.from_bytes(data[:8], "little")
         for start in range(8, len(data), 8):
             value = (value * 0xD6E8FEB86659FD93 + int.from_bytes(data[start:start + 8], "little")) % (1 << 64)
-        if token in _STARTS:
-            traits = _MARK
-        elif token[0].isdigit():
-            traits = _DIGITS
-        else:
-            capitalised = lower != token and len(token) > 1 and token[1:] == lower[1:]
-            traits = _MEASURE * (lower in _UNITS) | _CAPITAL * capitalised
         place = self[token] = len(self)
         if place == len(self.numbers):
             self.numbers = np.concatenate([self.numbers, np.zeros_like(self.numbers)])
+            self.traits = np.concatenate([self.traits, np.zeros_like(self.traits)])
         self.numbers[place] = value
-        self.numbers[place] = mix(self.numbers[place:place + 1])[0] & ~_TRAITS | np.uint64(traits)
+        if lower in _UNITS:
+            self.traits[place] = _MEASURE
+        if lower != token:
+            if len(token) > 1 and token[1:] == lower[1:]:
+                self.traits[place] |= _CAPITAL
+        elif token in _STARTS:
+            self.traits[place] = _MARK
+        elif token[0].isdigit():
+            self.traits[place] = _DIGITS
         return place
 
 
@@ -92,14 +96,13 @@ def template(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     sentence may be a name or not.
     """
     tokens = _TOKENS.findall(text)
-    numbers = _KNOWN.look_up(tokens)
-    traits = (numbers & _TRAITS).astype(np.uint8)
+    hashes, traits = _KNOWN.look_up(tokens)
     before = np.concatenate([[_MARK], traits[:-1]])[:len(tokens)]
     kinds = np.where(traits & _CAPITAL, np.where(before & _MARK, START, NAME), PLAIN)
     kinds = np.where((traits & _MEASURE > 0) & (before & _DIGITS > 0), UNIT, kinds)
     kinds[traits & _DIGITS > 0] = NUMBER
     places = np.flatnonzero(traits & _MARK == 0)
-    return tokens, places, numbers[places] & ~_TRAITS, kinds[places].astype(np.uint8)
+    return tokens, places, hashes[places], kinds[places].astype(np.uint8)
 
 
 def readings(kinds: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ridelens.llm import jobs
 from ridelens.llm.additive_model import fit
-from ridelens.llm.decontamination import find_leaks
+from ridelens.llm.decontamination import _Tokens, find_leaks
 from ridelens.llm.mixing import mix_sources
 from ridelens.llm.quality import score_quality
 from ridelens.llm.sharding import assign_shards, slot_owners
@@ -109,6 +109,14 @@ def test_reparameterised_questions_are_found(spark):
     assert find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_more_tokens_than_a_worker_keeps(monkeypatch):
+    monkeypatch.setattr(_Tokens, "most", 4)
+    known, words = _Tokens(), [f"w{i}" for i in range(20)]
+    hashes, _ = known.look_up(words)
+    assert len(set(hashes.tolist())) == 20 and known.look_up(words[::-1])[0].tolist() == hashes.tolist()[::-1]
+    assert known.look_up(["Km", "km", "5", "."])[1].tolist() == [12, 4, 2, 1]
+
+
 def leaks(spark, texts, items):
     """The pairs found between texts and items that are numbered by their places."""
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
