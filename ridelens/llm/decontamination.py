@@ -11,16 +11,17 @@ window. Different values of the item may be equal in the document.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.checkpoints import cut_lineage
-from ridelens.llm.texts import mix, row_windows
+from ridelens.llm.texts import WindowHashes, mix, row_windows, text_pieces, utf8
 
 #: Units of measure and currency that a variant of a question may exchange.
 UNITS = (
@@ -30,79 +31,91 @@ UNITS = (
     "degree degrees meter meters metre metres kilometer kilometers kilometre kilometres"
 ).split()
 
-#: Marks after which a capital letter says nothing.
-_STARTS = frozenset(".!?:\n\"“”")
-
-# Words of Latin letters come first because they are found faster.
-_TOKENS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^\W\d_])|[^\W\d_]+|[.!?:\n\"“”]|\d+(?:[.,]\d+)*")
-_UNITS = frozenset(UNITS)
+#: What a byte belongs to: nothing, a word, a number, or a mark after which a capital letter says nothing.
+#: Bytes outside ASCII are letters but for the punctuation that :func:`_classes` knows.
+LETTER, DIGIT, MARK = 1, 2, 3
+_CLASSES = np.array([LETTER if b > 127 or chr(b).isalpha() else DIGIT if chr(b).isdigit() else MARK * (chr(b) in '.!?:\n"')
+                     for b in range(256)], np.uint8)
 
 #: Kinds of words: plain ones, the three placeholders, and capitalised words that begin a sentence.
 PLAIN, NUMBER, UNIT, NAME, START = range(5)
 
 
-#: What a token is by itself: a mark, a number, a unit, capitalised.
-_MARK, _DIGITS, _MEASURE, _CAPITAL = 1, 2, 4, 8
-
-
-class _Tokens(dict):
-    """The place of each token in ``numbers``, which tell its letters in lower case, and in ``traits``."""
-
-    most = 500_000
+@lru_cache(1)
+def _longer_capitals() -> dict[int, str]:
+    """The few letters that take more or fewer bytes in lower case, and what they become."""
+    letters = pa.array([chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000])
+    lower = pc.utf8_lower(letters)
+    differ = pc.not_equal(pc.binary_length(letters), pc.binary_length(lower))
+    return {ord(a): b for a, b in zip(letters.filter(differ).to_pylist(), lower.filter(differ).to_pylist(), strict=True)}
 
-    def __init__(self):
-        super().__init__()
-        self.numbers, self.traits = np.zeros(self.most, np.uint64), np.zeros(self.most, np.uint8)
 
-    def look_up(self, tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """A hash and the traits of each token."""
-        if len(self) > self.most:
-            self.clear()
-        # New tokens may make the tables longer, so these are read afterwards.
-        places = np.fromiter(map(self.__getitem__, tokens), np.int32, len(tokens))
-        return mix(self.numbers[places]), self.traits[places]
+def _classes(data: np.ndarray) -> np.ndarray:
+    """The class of each byte. Points and commas between digits belong to the number."""
+    classes = _CLASSES[data]
+    padded = np.concatenate([data, [0, 0]])
+    # Latin-1 signs, general punctuation, and that of Chinese and Japanese.
+    for lead, second, size in ((0xC2, None, 2), (0xE2, (0x80, 0x81), 3), (0xE3, (0x80,), 3)):
+        at = np.flatnonzero(data == lead)
+        at = at if second is None else at[np.isin(padded[at + 1], second)]
+        for place in range(size):
+            classes[at + place] = 0
+        if lead == 0xE2:
+            classes[at[np.isin(padded[at + 2], (0x9C, 0x9D))]] = MARK
+    inner = np.flatnonzero((data[1:-1] == 46) | (data[1:-1] == 44)) + 1
+    classes[inner[(classes[inner - 1] == DIGIT) & (classes[inner + 1] == DIGIT)]] = DIGIT
+    return classes
 
-    def __missing__(self, token: str) -> int:
-        lower = token.lower()
-        data = lower.encode()
-        value = int.from_bytes(data[:8], "little")
-        for start in range(8, len(data), 8):
-            value = (value * 0xD6E8FEB86659FD93 + int.from_bytes(data[start:start + 8], "little")) % (1 << 64)
-        place = self[token] = len(self)
-        if place == len(self.numbers):
-            self.numbers = np.concatenate([self.numbers, np.zeros_like(self.numbers)])
-            self.traits = np.concatenate([self.traits, np.zeros_like(self.traits)])
-        self.numbers[place] = value
-        if lower in _UNITS:
-            self.traits[place] = _MEASURE
-        if lower != token:
-            if len(token) > 1 and token[1:] == lower[1:]:
-                self.traits[place] |= _CAPITAL
-        elif token in _STARTS:
-            self.traits[place] = _MARK
-        elif token[0].isdigit():
-            self.traits[place] = _DIGITS
-        return place
 
-
-_KNOWN = _Tokens()
-
-
-def template(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens of a text, and for its words where they stand among these, their hashes and their kinds.
+class Template:
+    """The words of several texts, with the number of their text, a hash in lower case, and their kind.
 
     A unit counts after a number only. A name is a capitalised word that does
     not begin a sentence and is not in capitals throughout. One that begins a
     sentence may be a name or not.
     """
-    tokens = _TOKENS.findall(text)
-    hashes, traits = _KNOWN.look_up(tokens)
-    before = np.concatenate([[_MARK], traits[:-1]])[:len(tokens)]
-    kinds = np.where(traits & _CAPITAL, np.where(before & _MARK, START, NAME), PLAIN)
-    kinds = np.where((traits & _MEASURE > 0) & (before & _DIGITS > 0), UNIT, kinds)
-    kinds[traits & _DIGITS > 0] = NUMBER
-    places = np.flatnonzero(traits & _MARK == 0)
-    return tokens, places, hashes[places], kinds[places].astype(np.uint8)
+
+    def __init__(self, texts: pa.Array):
+        texts = texts.cast(pa.large_string()).fill_null("")
+        self.data, bounds = utf8(pc.utf8_lower(texts))
+        written, before = utf8(texts)
+        if not np.array_equal(bounds, before):
+            texts = pa.array([t.translate(_longer_capitals()) for t in texts.to_pylist()], pa.large_string())
+            (self.data, bounds), (written, _) = utf8(pc.utf8_lower(texts)), utf8(texts)
+        size = len(written)
+        classes = np.concatenate([[0], _classes(written), [0]]).astype(np.uint8)
+        edge = np.zeros(size + 1, bool)
+        edge[bounds] = True
+        # A token begins or ends between two bytes of different classes or texts, and each mark is one.
+        turn = (classes[1:] != classes[:-1]) | edge | (classes[1:] == MARK) | (classes[:-1] == MARK)
+        starts = np.flatnonzero(turn[:-1] & (classes[1:-1] > 0))
+        ends = np.flatnonzero(turn[1:] & (classes[1:-1] > 0)) + 1
+        kind, text = classes[starts + 1], np.searchsorted(bounds, starts, side="right") - 1
+        last = np.concatenate([[MARK], kind[:-1]])[:len(kind)]
+        last = np.where(np.concatenate([[True], text[1:] != text[:-1]])[:len(text)], MARK, last)
+
+        words = np.flatnonzero(kind != MARK)
+        self.starts, self.ends, self.text = starts[words], ends[words], text[words]
+        kind, last = kind[words], last[words]
+        self.hashes = mix(WindowHashes(self.data).of(self.starts, self.ends))
+        # Capitals in the first letter and in no other of several.
+        capitals = np.concatenate([[0], np.cumsum(written != self.data)])
+        lead = written[self.starts]
+        second = np.minimum(self.starts + 1 + (lead > 0xBF) + (lead > 0xDF) + (lead > 0xEF), self.ends)
+        named = ((capitals[second] > capitals[self.starts]) & (capitals[self.ends] == capitals[second])
+                 & (second < self.ends))
+        self.kinds = np.where(kind == DIGIT, NUMBER, np.where(named, np.where(last == MARK, START, NAME), PLAIN))
+        measured = np.flatnonzero((last == DIGIT) & (kind == LETTER))
+        self.kinds[measured[np.isin(self.hashes[measured], _unit_hashes())]] = UNIT
+
+    def words(self, start: int, size: int) -> list[bytes]:
+        return [self.data[a:b].tobytes() for a, b in zip(self.starts[start:start + size], self.ends[start:start + size])]
+
+
+@lru_cache(1)
+def _unit_hashes() -> np.ndarray:
+    data, bounds = utf8(pa.array(UNITS))
+    return mix(WindowHashes(data).of(bounds[:-1], bounds[1:]))
 
 
 def readings(kinds: np.ndarray) -> np.ndarray:
@@ -134,9 +147,9 @@ def lookup(known: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     return among
 
 
-def slot_pattern(words: list[str], kinds: np.ndarray) -> str:
+def slot_pattern(words: list[bytes], kinds: np.ndarray) -> str:
     """Which slots of a window hold equal values: each slot's value by the order of first use."""
-    seen: dict[tuple[int, str], int] = {}
+    seen: dict[tuple[int, bytes], int] = {}
     return ",".join(str(seen.setdefault((int(k), w), len(seen))) for w, k in zip(words, kinds, strict=True) if k)
 
 
@@ -170,18 +183,18 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, window: int = 8, s
                             ("plain", pa.int64()), ("size", pa.int32()), ("literal", pa.bool_())])
         found_in = None if known is None else lookup(known)
         for batch in batches:
-            out = []
-            for row_id, text in zip(batch.column(ids).to_pylist(), batch.column("text").to_pylist(), strict=True):
-                tokens, places, plain_hashes, kinds = template(text)
-                if not len(places):
-                    continue
-                ways = readings(kinds)
-                hashes = np.where(ways > 0, ways, plain_hashes)
-                for size in sizes if found_in else [min(window, len(places))]:
+            # Items are cut one by one, as short ones are treated otherwise.
+            pieces = text_pieces(batch, 1 << 20) if found_in else (batch.slice(i, 1) for i in range(batch.num_rows))
+            for piece in pieces:
+                found, out = Template(piece.column("text")), []
+                row_ids, count = piece.column(ids).to_pylist(), len(found.text)
+                ways = readings(found.kinds)
+                hashes = np.where(ways > 0, ways.astype(np.uint64), found.hashes)
+                for size in sizes if found_in else [min(window, count)] if count else []:
                     # Strings of fewer words are only looked for as they are.
                     keys, literal = windows(hashes if size == window else hashes[:1], size), False
                     if found_in:
-                        hit = found_in(keys)
+                        hit = found_in(keys) & (found.text[size - 1:] == found.text[:keys.shape[-1]])
                     else:
                         hit = np.zeros(keys.shape, bool)
                         if size == window:
@@ -192,10 +205,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, *, window: int = 8, s
                     hit[1:] &= keys[1:] != keys[:-1]
                     for way, i in np.argwhere(hit).tolist():
                         plain, key, name = keys[[0, way, 0 if literal or size < window else 1], i].view(np.int64).tolist()
-                        words = [tokens[place].lower() for place in places[i:i + size].tolist()]
-                        out.append({ids: row_id, "window": name, "key": key, "plain": plain, "size": size,
-                                    "slots": slot_pattern(words, ways[way, i:i + size]), "literal": literal})
-            yield pa.RecordBatch.from_pylist(out, schema)
+                        out.append({ids: row_ids[found.text[i]], "window": name, "key": key, "plain": plain, "size": size,
+                                    "slots": slot_pattern(found.words(i, size), ways[way, i:i + size]),
+                                    "literal": literal})
+                yield pa.RecordBatch.from_pylist(out, schema)
 
     def cut_windows(table: DataFrame, ids: str, known=None, sizes=()) -> DataFrame:
         rows = table.select(F.col(ids).cast("long"), F.col("text").cast("string")).dropna()

@@ -3,13 +3,14 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ridelens.llm import jobs
 from ridelens.llm.additive_model import fit
-from ridelens.llm.decontamination import _Tokens, find_leaks
+from ridelens.llm.decontamination import Template, find_leaks
 from ridelens.llm.mixing import mix_sources
 from ridelens.llm.quality import score_quality
 from ridelens.llm.sharding import assign_shards, slot_owners
@@ -109,12 +110,19 @@ def test_reparameterised_questions_are_found(spark):
     assert find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
-def test_more_tokens_than_a_worker_keeps(monkeypatch):
-    monkeypatch.setattr(_Tokens, "most", 4)
-    known, words = _Tokens(), [f"w{i}" for i in range(20)]
-    hashes, _ = known.look_up(words)
-    assert len(set(hashes.tolist())) == 20 and known.look_up(words[::-1])[0].tolist() == hashes.tolist()[::-1]
-    assert known.look_up(["Km", "km", "5", "."])[1].tolist() == [12, 4, 2, 1]
+def test_words_and_their_kinds():
+    texts = ["I have 5 km, 12,500 Dollars. Seven Days ½ “Élan” USA.\nMr Ünder x3", None, "", "Ask İpek: 5", "Km"]
+    found = Template(pa.array(texts))
+    # The dotted capital I takes other bytes in lower case; it is lowered before and no longer counts as a capital.
+    got = [(int(t), w.decode(), int(k)) for t, w, k in zip(found.text, found.words(0, 99), found.kinds)]
+    plain, number, unit, name, start = range(5)
+    assert got == [(0, "i", plain), (0, "have", plain), (0, "5", number), (0, "km", unit), (0, "12,500", number),
+                   (0, "dollars", unit), (0, "seven", start), (0, "days", name), (0, "élan", start), (0, "usa", plain),
+                   (0, "mr", start), (0, "ünder", name), (0, "x", plain), (0, "3", number),
+                   (3, "ask", start), (3, "ipek", plain), (3, "5", number),
+                   (4, "km", start)]
+    alone = Template(pa.array(texts[-1:]))
+    assert alone.hashes[0] == found.hashes[-1] == found.hashes[3]
 
 
 def leaks(spark, texts, items):
