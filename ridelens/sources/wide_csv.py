@@ -25,26 +25,29 @@ DATE_HEADER = "Date"
 
 
 def _unquoted(cell: Column) -> Column:
-    return F.regexp_replace(F.trim(cell), '^"|"$', "")
+    cell = F.trim(cell)
+    return F.when(cell.contains('"'), F.regexp_replace(cell, '^"|"$', "")).otherwise(cell)
 
 
 def _cells(lines: DataFrame) -> DataFrame:
-    """(file, day, pos, cell) of every cell after a line's first, which is its day; quotes and CR removed."""
-    parts = lines.where(~F.col("value").rlike("^\r?$")).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.split(F.regexp_replace("value", "\r$", ""), ",", -1).alias("parts"))
-    return (parts.select("file", _unquoted(F.col("parts")[0]).alias("day"), F.posexplode("parts").alias("pos", "cell"))
-            .where("pos > 0").withColumn("cell", _unquoted(F.col("cell"))))
+    """(file, day, pos, cell) of every cell after a line's first, which is its day; cells as written."""
+    parts = F.split(F.regexp_replace("value", "\r$", ""), ",", -1)
+    return lines.select("file", "day", F.posexplode(parts).alias("pos", "cell")).where("pos > 0")
 
 
 def wide_counts_cells(spark: SparkSession, kind: str, paths: str | Sequence[str]) -> DataFrame:
     """Long cells (kind, day, header, tally) of one export's CSV files; blank cells are left out."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    cells = _cells(spark.read.text(paths))
-    headers = cells.where(F.col("day") == DATE_HEADER).select("file", "pos", F.col("cell").alias("header"))
+    # The day is cut off the line, so that a header line is found without splitting all the others.
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file"), "value",
+        _unquoted(F.regexp_replace(F.substring_index("value", ",", 1), "\r$", "")).alias("day"))
+    headers = _cells(lines.where(F.col("day") == DATE_HEADER)).select("file", "pos", _unquoted(F.col("cell")).alias("header"))
     # Checked here, since a column of blank cells leaves no trace below.
     check_headers(headers)
-    values = cells.where((F.col("day") != DATE_HEADER) & (F.col("cell") != ""))
+    # Most cells are blank: they are dropped as written, before any work on the others.
+    values = (_cells(lines.where(F.col("day") != DATE_HEADER)).where("cell != ''")
+              .withColumn("cell", _unquoted(F.col("cell"))).where("cell != ''"))
     return values.join(headers, ["file", "pos"]).select(
         F.lit(kind).alias("kind"), "day", "header", F.col("cell").try_cast("double").alias("tally"))
 
